@@ -7,6 +7,9 @@ publish tables or files write under the run's output folder.
 
 from __future__ import annotations
 
+import hashlib
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +20,11 @@ from fiscalpanel.functions.labels import (
     is_valid_label,
     shift_label,
 )
+from fiscalpanel.operators import approx, fiscal, quality
 from fiscalpanel.operators import calendar_roll as roll
 from fiscalpanel.operators import extra_week as ew
+from fiscalpanel.operators.calendar_checks import calendar_validation as _calendar_validation
+from fiscalpanel.operators.calendar_checks import validate_schedule
 from fiscalpanel.operators.denominators import daily_panel_denominator as _daily_panel_denominator
 from fiscalpanel.operators.sales import report_line_map as _report_line_map
 from fiscalpanel.params import RunParams, output_root
@@ -26,8 +32,12 @@ from fiscalpanel.plans.panel_sales import RUN_OUTPUTS, AdjustedPanelSales
 from fiscalpanel.plans.weekly_calendar import calendar_roll_backfill as _backfill
 from fiscalpanel.plans.weekly_calendar import weekly_calendar_roll as _weekly_roll
 from fiscalpanel.sources.calendar_file import read_lines
+from fiscalpanel.sources.sql_batch import run_sql_batch
 from fiscalpanel.sources.store import TableStore
 from fiscalpanel.sources.tables import Inputs
+from fiscalpanel.streaming.sales_ingest import current_totals, delivery_stream, start_ingest
+
+log = logging.getLogger(__name__)
 
 
 def _setup(spark: SparkSession, data_dir: str) -> tuple[Inputs, RunParams]:
@@ -359,3 +369,150 @@ def restart_adjusted_panel_sales(spark: SparkSession, data_dir: str) -> DataFram
         if store.current_path(name) is None:
             raise RuntimeError(f"output {name} missing after the rerun")
     return counts
+
+
+# -- schedule checks ----------------------------------------------------------
+
+
+def read_schedule_validated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid schedule rows with parsed quarter and year; failing rows are
+    published to a quarantine table with their reasons."""
+    inputs, p = _setup(spark, data_dir)
+    passed, quarantine = validate_schedule(inputs.schedule)
+    q = _publish(spark, p, quarantine, "schedule_quarantine")
+    log.info("schedule rows quarantined: %d", q.count())
+    return passed
+
+
+def calendar_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row problem of the schedule, published beside the calendar."""
+    inputs, p = _setup(spark, data_dir)
+    return _publish(spark, p, _calendar_validation(inputs.schedule), "calendar_issues")
+
+
+# -- sales quality ------------------------------------------------------------
+
+
+def daily_sales_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined delivery rows with the rules they break."""
+    inputs, p = _setup(spark, data_dir)
+    quarantine, _passed = quality.daily_sales_validation(inputs.sales, inputs.options)
+    q = _publish(spark, p, quarantine, "daily_sales_quarantine")
+    for row in quality.rule_counts(q).collect():
+        log.info("deliveries breaking %s: %d", row["rule"], row["count"])
+    return q
+
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery rows that arrived more than once."""
+    inputs, _ = _setup(spark, data_dir)
+    return quality.duplicate_deliveries(inputs.sales)
+
+
+def tab_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Span, missing days and longest gap of every tab."""
+    inputs, _ = _setup(spark, data_dir)
+    return quality.tab_coverage_gaps(inputs.sales)
+
+
+def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of one input missing from the input they should match."""
+    i, _ = _setup(spark, data_dir)
+    return quality.unmatched_keys(i.sales, i.options, i.schedule, i.covered, i.reported)
+
+
+def company_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company total line against the sum of its brands, per month."""
+    inputs, _ = _setup(spark, data_dir)
+    return quality.company_total_reconciliation(inputs.sales, inputs.options)
+
+
+def approx_daily_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of each tab's daily totals."""
+    inputs, _ = _setup(spark, data_dir)
+    return approx.approx_daily_sales_quantiles(inputs.sales)
+
+
+def approx_active_tabs_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of active tabs per week."""
+    inputs, _ = _setup(spark, data_dir)
+    return approx.approx_active_tabs_weekly(inputs.sales)
+
+
+# -- fiscal views -------------------------------------------------------------
+
+
+def date_to_fiscal_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company sales days tagged with their fiscal quarter."""
+    i, _ = _setup(spark, data_dir)
+    return fiscal.date_to_fiscal_period(i.sales, i.options, i.schedule)
+
+
+def fiscal_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """cs sales per fiscal week of each company's quarters."""
+    i, p = _setup(spark, data_dir)
+    return fiscal.fiscal_week_sales(i.sales, i.options, roll.roll_calendar(i.schedule, p.as_of))
+
+
+def quarter_to_date_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarter-to-date cs growth per report line."""
+    i, p = _setup(spark, data_dir)
+    return fiscal.quarter_to_date_yoy_growth(i.sales, i.options, i.schedule, p.as_of)
+
+
+def extra_week_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of flagged quarters' cs sales in their last week."""
+    i, p = _setup(spark, data_dir)
+    run = AdjustedPanelSales(i, p, modes=[])
+    return fiscal.extra_week_sales_share(run.staged, run.calendar, run.flags)
+
+
+def panel_normalized_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index sales per panel transaction and their growth."""
+    i, p = _setup(spark, data_dir)
+    run = AdjustedPanelSales(i, p, modes=["extra_week"])
+    return fiscal.panel_normalized_yoy(run.report("extra_week", "index"))
+
+
+def point_in_time_period_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extra-week period sales as loaded by a past time, next to final ones."""
+    i, p = _setup(spark, data_dir)
+    run = AdjustedPanelSales(i, p, modes=["extra_week"])
+    return fiscal.point_in_time_period_sales(run.staged, run.windows_of("extra_week"), p.load_time)
+
+
+# -- SQL batch and streaming --------------------------------------------------
+
+
+def _batch(spark: SparkSession, data_dir: str, resume: bool) -> DataFrame:
+    inputs, p = _setup(spark, data_dir)
+    inputs.register_views()
+    result = run_sql_batch(spark, inputs.scripts, p.sql_exclusions, p.resume_from if resume else None)
+    if result.failed_script:
+        log.error("SQL batch stopped at %s: %s", result.failed_script, result.error)
+    return result.completed
+
+
+def run_sql_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the weekly SQL batch in name order; stop at the first failure."""
+    return _batch(spark, data_dir, resume=False)
+
+
+def resume_sql_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restart the SQL batch from a given script onward."""
+    return _batch(spark, data_dir, resume=True)
+
+
+def daily_sales_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the deliveries as a stream and return the upserted totals.
+
+    The stream's checkpoint and table live in the shared folder under a name
+    derived from the source, so a rerun resumes the same stream.
+    """
+    _, p = _setup(spark, data_dir)
+    tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    base = f"{output_root(spark, p)}/streams/daily_sales-{tag}"
+    stream = delivery_stream(spark, data_dir, file_filter="machine_data_daily.parquet")
+    query = start_ingest(stream, f"{base}/table", f"{base}/checkpoint")
+    query.awaitTermination()
+    return current_totals(spark, f"{base}/table")
