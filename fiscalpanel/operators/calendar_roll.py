@@ -42,6 +42,36 @@ def _finish(df: DataFrame, keep_as_of: bool) -> DataFrame:
     return out.withColumnRenamed("_as_of", "as_of") if keep_as_of else out
 
 
+def _annotate(q: DataFrame) -> DataFrame:
+    """Mark, in one pass of windows per (as_of, company), what each row becomes.
+
+    ``_done``: finished by the cutoff. ``_current``: holds the cutoff.
+    ``_base``: the row that becomes the Prelim period - the current row with
+    the earliest report end (then smallest label), or, when no row holds the
+    cutoff (``_gap``), the first row beginning after it. ``_n_current``
+    counts the rows holding the cutoff.
+    """
+    c, b, e = F.col("_cutoff"), F.col("begin_date"), F.col("end_date")
+    current = (b <= c) & (c < e)
+    upcoming = b > c
+    w = Window.partitionBy(*KEY)
+    first_current = F.row_number().over(
+        w.orderBy(F.when(current, 0).otherwise(1), "report_end_date", "label")
+    )
+    first_upcoming = F.row_number().over(w.orderBy(F.when(upcoming, 0).otherwise(1), "begin_date", "label"))
+    n_current = F.count(F.when(current, 1)).over(w)
+    return (
+        q.withColumn("_done", (c > b) & (c >= e))
+        .withColumn("_current", current)
+        .withColumn("_n_current", n_current)
+        .withColumn("_gap", F.col("_n_current") == 0)
+        .withColumn(
+            "_base",
+            (current & (first_current == 1)) | (F.col("_gap") & upcoming & (first_upcoming == 1)),
+        )
+    )
+
+
 def _completed(q: DataFrame) -> DataFrame:
     c = F.col("_cutoff")
     return q.filter((c > F.col("begin_date")) & (c >= F.col("end_date")))
@@ -52,31 +82,16 @@ def _current(q: DataFrame) -> DataFrame:
     return q.filter((F.col("begin_date") <= c) & (c < F.col("end_date")))
 
 
-def _kept_current(q: DataFrame) -> DataFrame:
-    """One current quarter per company: earliest report end, then smallest label."""
-    w = Window.partitionBy(*KEY).orderBy("report_end_date", "label")
-    return _current(q).withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-
-
-def _next_after_gap(q: DataFrame) -> DataFrame:
-    """For companies with no current quarter, the first quarter after the cutoff."""
-    no_current = q.select(*KEY).distinct().join(_current(q).select(*KEY).distinct(), KEY, "left_anti")
-    w = Window.partitionBy(*KEY).orderBy("begin_date", "label")
-    upcoming = q.filter(F.col("begin_date") > F.col("_cutoff")).join(no_current, KEY, "left_semi")
-    return upcoming.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-
-
-def _as_prelim(base: DataFrame, gap: bool) -> DataFrame:
-    """Quarter rows turned into their quarter-to-date Prelim rows."""
-    if gap:
-        days = F.lit(1)
-        end = F.date_add("begin_date", 1)
-    else:
-        days = F.datediff("_cutoff", "begin_date") + 1
-        end = F.col("_cutoff")
-    return base.select(
+def _prelim_rows(rows: DataFrame) -> DataFrame:
+    """Rows turned into their quarter-to-date Prelim rows; ``_gap`` rows become
+    one-day placeholders (``end = begin + 1``)."""
+    gap = F.col("_gap")
+    days = F.when(gap, F.lit(1)).otherwise(F.datediff("_cutoff", "begin_date") + 1)
+    end = F.when(gap, F.date_add("begin_date", 1)).otherwise(F.col("_cutoff"))
+    return rows.select(
         *KEY,
         "_cutoff",
+        "_gap",
         F.col("label").alias("_quarter_label"),
         prelim("label").alias("label"),
         "begin_date",
@@ -89,14 +104,18 @@ def _as_prelim(base: DataFrame, gap: bool) -> DataFrame:
     )
 
 
-def _twins(q: DataFrame, prelims: DataFrame, gap: bool) -> DataFrame:
-    """Prior-year twins of Prelim rows: same quarter a year earlier, same days."""
-    p = prelims.select(*KEY, shift_label("_quarter_label", -1).alias("label"), F.col("days").alias("_n"))
+def _twins(q: DataFrame, prelims: DataFrame) -> DataFrame:
+    """Prior-year twins of Prelim rows: same quarter a year earlier, same days,
+    ``end = begin + days - 1`` (``begin + 1`` for gap placeholders)."""
+    p = prelims.select(
+        *KEY, shift_label("_quarter_label", -1).alias("label"), F.col("days").alias("_n"), F.col("_gap").alias("_pgap")
+    )
     prior = q.join(p, KEY + ["label"], "inner")
-    end = F.date_add("begin_date", 1) if gap else F.date_add("begin_date", F.col("_n") - 1)
+    end = F.when(F.col("_pgap"), F.date_add("begin_date", 1)).otherwise(F.date_add("begin_date", F.col("_n") - 1))
     return prior.select(
         *KEY,
         "_cutoff",
+        F.col("_pgap").alias("_gap"),
         F.col("label").alias("_quarter_label"),
         prelim("label").alias("label"),
         "begin_date",
@@ -120,47 +139,46 @@ def completed_periods(schedule: DataFrame, as_of: AsOf) -> DataFrame:
 
 def current_prelim_periods(schedule: DataFrame, as_of: AsOf) -> DataFrame:
     """Prelim rows of every quarter holding the cutoff, before overlap repair."""
-    q = _quarters(schedule, as_of)
-    return _finish(_as_prelim(_current(q), gap=False), _keep_as_of(as_of))
+    rows = _current(_quarters(schedule, as_of)).withColumn("_gap", F.lit(False))
+    return _finish(_prelim_rows(rows), _keep_as_of(as_of))
 
 
 def prior_year_prelim_twins(schedule: DataFrame, as_of: AsOf) -> DataFrame:
     """Twin of every current Prelim row; no row when the prior year is missing."""
     q = _quarters(schedule, as_of)
-    return _finish(_twins(q, _as_prelim(_current(q), gap=False), gap=False), _keep_as_of(as_of))
+    rows = _current(q).withColumn("_gap", F.lit(False))
+    return _finish(_twins(q, _prelim_rows(rows)), _keep_as_of(as_of))
+
+
+def _pairs(q: DataFrame, base: DataFrame) -> DataFrame:
+    pre = _prelim_rows(base)
+    return pre.unionByName(_twins(q, pre))
 
 
 def gap_prelim_periods(schedule: DataFrame, as_of: AsOf) -> DataFrame:
     """Companies with no quarter holding the cutoff: the next quarter and its
     twin as one-day placeholder Prelim rows (``end = begin + 1``)."""
     q = _quarters(schedule, as_of)
-    nxt = _as_prelim(_next_after_gap(q), gap=True)
-    return _finish(nxt.unionByName(_twins(q, nxt, gap=True)), _keep_as_of(as_of))
+    base = _annotate(q).filter(F.col("_base") & F.col("_gap"))
+    return _finish(_pairs(q, base), _keep_as_of(as_of))
 
 
 def resolve_overlapping_prelims(schedule: DataFrame, as_of: AsOf) -> DataFrame:
     """Companies with two or more quarters holding the cutoff: the Prelim pair of
     the quarter with the earliest report end (ties: smallest label)."""
     q = _quarters(schedule, as_of)
-    overlapping = _current(q).groupBy(*KEY).count().filter("count >= 2").drop("count")
-    kept = _as_prelim(_kept_current(q).join(overlapping, KEY, "left_semi"), gap=False)
-    return _finish(kept.unionByName(_twins(q, kept, gap=False)), _keep_as_of(as_of))
+    base = _annotate(q).filter(F.col("_base") & (F.col("_n_current") >= 2))
+    return _finish(_pairs(q, base), _keep_as_of(as_of))
 
 
 def roll_calendar(schedule: DataFrame, as_of: AsOf) -> DataFrame:
     """The rolled calendar: finished quarters, the kept quarter-to-date Prelim
     row and its twin, or the one-day placeholder pair after a gap."""
     q = _quarters(schedule, as_of)
-    current = _as_prelim(_kept_current(q), gap=False)
-    nxt = _as_prelim(_next_after_gap(q), gap=True)
-    completed = _completed(q).select(*KEY, "_cutoff", *CALENDAR_COLUMNS[1:])
-    rows = (
-        completed.unionByName(current.drop("_quarter_label"))
-        .unionByName(_twins(q, current, gap=False).drop("_quarter_label"))
-        .unionByName(nxt.drop("_quarter_label"))
-        .unionByName(_twins(q, nxt, gap=True).drop("_quarter_label"))
-    )
-    return _finish(rows, _keep_as_of(as_of))
+    marked = _annotate(q)
+    done = marked.filter("_done").select(*KEY, "_cutoff", *CALENDAR_COLUMNS[1:])
+    pairs = _pairs(q, marked.filter("_base")).drop("_gap", "_quarter_label")
+    return _finish(done.unionByName(pairs), _keep_as_of(as_of))
 
 
 def calendar_sort_columns() -> list[Column]:
