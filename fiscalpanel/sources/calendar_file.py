@@ -60,6 +60,11 @@ def write_calendar(calendar: DataFrame, out_dir: str, as_of: dt.date) -> str:
         fs.delete_own(spark, final, recursive=False)
     fs.rename(spark, parts[0], final)
     fs.delete_own(spark, staging)
+    # Checksumming local file systems keep a hidden ".<name>.crc" beside the
+    # file; the published folder holds the calendar file alone.
+    crc = f"{out_dir}/.{calendar_file_name(as_of)}.crc"
+    if fs.exists(spark, crc):
+        fs.delete_own(spark, crc, recursive=False)
     return final
 
 

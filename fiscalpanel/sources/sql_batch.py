@@ -44,10 +44,7 @@ def scripts_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     named by path relative to it."""
     root = folder.rstrip("/") + "/"
     files = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.sql")
-        .text(folder)
+        spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.sql")
         .select(F.input_file_name().alias("_path"), F.col("value").alias("sql_text"))
     )
     return files.select(F.substring_index(F.col("_path"), root, -1).alias("script_name"), "sql_text")
