@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscalpanel.functions.dates import data_cutoff
-from fiscalpanel.functions.labels import is_quarter_label, prelim, shift_label
+from fiscalpanel.functions.labels import fiscal_quarter, fiscal_year, is_prelim, is_quarter_label, prelim, shift_label
 from fiscalpanel.sources.schemas import CALENDAR_COLUMNS
 
 AsOf = dt.date | str | Column
@@ -189,3 +189,20 @@ def calendar_sort_columns() -> list[Column]:
         F.col("end_date").asc(),
         F.col("label").desc(),
     ]
+
+
+def coverage_calendar(schedule: DataFrame, covered: DataFrame, as_of: AsOf) -> DataFrame:
+    """The rolled calendar of the covered companies, with each label parsed.
+
+    Coverage names match calendar names as exact strings, as in the
+    extra-week detection, so a name differing in case or spaces is left out
+    (and shows up in the unmatched-keys check).
+    """
+    names = covered.select("parent_merchant").filter(F.col("parent_merchant").isNotNull()).distinct()
+    cal = roll_calendar(schedule, as_of).join(names, "parent_merchant", "left_semi")
+    return cal.select(
+        *CALENDAR_COLUMNS,
+        is_prelim("label").alias("is_prelim"),
+        fiscal_quarter("label").alias("fiscal_quarter"),
+        fiscal_year("label").alias("fiscal_year"),
+    )

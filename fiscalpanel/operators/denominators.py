@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fiscalpanel.functions.labels import shift_label
-from fiscalpanel.functions.money import AMOUNT_SUM_TYPE
+from fiscalpanel.functions.money import AMOUNT_SUM_TYPE, safe_ratio
 from fiscalpanel.operators.joins import broadcast_if_small, window_days
 
 DENOM_PAIR_COLUMNS = [
@@ -98,3 +98,30 @@ def pair_denominators(denoms: DataFrame, keys: list[str] | None = None) -> DataF
         F.col("days").alias("current_days"),
     )
     return prev.join(cur, [*extra, "parent_merchant", "current_label"]).select(*extra, *DENOM_PAIR_COLUMNS)
+
+
+def sales_normalization_table(sales: DataFrame, daily_panel: DataFrame) -> DataFrame:
+    """Daily sales of every tab next to the core-panel transactions of the day.
+
+    ``cs_per_txn`` and ``index_per_txn`` divide the day's sales by the panel's
+    transactions, so days and periods with different panel sizes become
+    comparable; they are null when the panel has no (or zero) transactions
+    that day. The panel table has one row per day, so it is broadcast.
+    """
+    daily = sales.groupBy("tab", "date").agg(
+        F.sum("cs_amount_all").cast(AMOUNT_SUM_TYPE).alias("cs_amount"),
+        F.sum("index_blended_amount_all").cast(AMOUNT_SUM_TYPE).alias("index_amount"),
+        F.count(F.lit(1)).alias("deliveries"),
+    )
+    panel = daily_panel.select(F.col("optimized_date").alias("date"), F.col("transactions").alias("panel_transactions"))
+    out = daily.join(broadcast_if_small(panel), "date", "left")
+    return out.select(
+        "tab",
+        "date",
+        "cs_amount",
+        "index_amount",
+        "deliveries",
+        "panel_transactions",
+        safe_ratio(F.col("cs_amount"), F.col("panel_transactions")).alias("cs_per_txn"),
+        safe_ratio(F.col("index_amount"), F.col("panel_transactions")).alias("index_per_txn"),
+    )

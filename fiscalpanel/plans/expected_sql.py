@@ -678,3 +678,26 @@ def render(sql: str, params: RunParams | None = None) -> str:
 def expected_sql(name: str, params: RunParams | None = None) -> str | None:
     sql = EXPECTED_SQL.get(name)
     return None if sql is None else render(sql, params)
+
+COVERAGE_FISCAL_CALENDAR_SQL = (
+    _with(*CALENDAR_CTES)
+    + """SELECT c.*, c.label LIKE 'Prelim%' AS is_prelim,
+       CAST(substr(c.label, length(c.label) - 5, 1) AS INTEGER) AS fiscal_quarter,
+       CAST(right(c.label, 4) AS INTEGER) AS fiscal_year
+FROM calendar c WHERE c.parent_merchant IN (SELECT parent_merchant FROM backtest_options)"""
+)
+
+SALES_NORMALIZATION_TABLE_SQL = (
+    _with(PANEL)
+    + """, p AS (SELECT optimized_date AS date, SUM(transactions) AS panel_transactions FROM panel GROUP BY 1),
+d AS (SELECT tab, date, SUM(cs_amount_all) AS cs_amount, SUM(index_blended_amount_all) AS index_amount,
+             count(*) AS deliveries FROM machine_data_daily GROUP BY ALL)
+SELECT d.*, p.panel_transactions,
+       CASE WHEN p.panel_transactions <> 0 THEN CAST(cs_amount AS DOUBLE) / CAST(p.panel_transactions AS DOUBLE) END AS cs_per_txn,
+       CASE WHEN p.panel_transactions <> 0 THEN CAST(index_amount AS DOUBLE) / CAST(p.panel_transactions AS DOUBLE) END AS index_per_txn
+FROM d LEFT JOIN p USING (date)"""
+)
+
+EXPECTED_SQL.update(
+    {"coverage_fiscal_calendar": COVERAGE_FISCAL_CALENDAR_SQL, "sales_normalization_table": SALES_NORMALIZATION_TABLE_SQL}
+)

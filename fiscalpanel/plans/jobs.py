@@ -26,6 +26,7 @@ from fiscalpanel.operators import extra_week as ew
 from fiscalpanel.operators.calendar_checks import calendar_validation as _calendar_validation
 from fiscalpanel.operators.calendar_checks import validate_schedule
 from fiscalpanel.operators.denominators import daily_panel_denominator as _daily_panel_denominator
+from fiscalpanel.operators.denominators import sales_normalization_table as _sales_normalization_table
 from fiscalpanel.operators.sales import report_line_map as _report_line_map
 from fiscalpanel.params import RunParams, output_root
 from fiscalpanel.plans.panel_sales import RUN_OUTPUTS, AdjustedPanelSales
@@ -516,3 +517,19 @@ def daily_sales_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     query = start_ingest(stream, f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
     return current_totals(spark, f"{base}/table")
+
+
+# -- coverage products --------------------------------------------------------
+
+
+def coverage_fiscal_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rolled fiscal calendar of the covered companies, labels parsed."""
+    inputs, p = _setup(spark, data_dir)
+    return roll.coverage_calendar(inputs.schedule, inputs.covered, p.as_of)
+
+
+def sales_normalization_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily tab sales per core-panel transaction, published as a table."""
+    inputs, p = _setup(spark, data_dir)
+    table = _sales_normalization_table(inputs.sales, _daily_panel_denominator(inputs.denom, p.panel_cobrands))
+    return _publish(spark, p, table, "sales_normalization")
