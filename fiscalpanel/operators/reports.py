@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from fiscalpanel.functions.labels import prelim, shift_label
 from fiscalpanel.functions.money import safe_ratio
-from fiscalpanel.operators.joins import broadcast_if_small
 from fiscalpanel.operators.sales import PAIR_COLUMNS, report_line_map
 
 EXTRA_WEEK_QUARTER_DAYS = 98
@@ -32,20 +31,26 @@ INDEX_REPORT_COLUMNS = ["order_id", "format_name", *PAIR_COLUMNS, *DENOM_COLUMNS
 REPORT_SORT = ["order_id", "previous_label"]
 
 
-def attach_report_lines(pairs: DataFrame, options: DataFrame, method: str, keys: list[str] | None = None) -> DataFrame:
-    """One row per pair and matching report line, with its order and name.
-
-    A pair matching both ``x`` and ``x_adjusted`` lines gives two rows with
-    the same amounts; pairs without a line are dropped.
-    """
-    extra = [k for k in (keys or []) if k not in ("parent_merchant", "label")]
-    lines = report_line_map(options).select(
+def report_lines(options: DataFrame) -> DataFrame:
+    """Report lines keyed for matching: company and brand keys, order, name."""
+    return report_line_map(options).select(
         F.col("parent_key").alias("parent_merchant"),
         F.col("merchant_key").alias("merchant"),
         "order_id",
         "format_name",
     )
-    return pairs.join(broadcast_if_small(lines), ["parent_merchant", "merchant"]).select(
+
+
+def attach_report_lines(pairs: DataFrame, lines: DataFrame, method: str, keys: list[str] | None = None) -> DataFrame:
+    """One row per pair and matching report line, with its order and name.
+
+    ``lines`` is :func:`report_lines` of the options (already size-checked
+    for broadcast by the caller when reused). A pair matching both ``x`` and
+    ``x_adjusted`` lines gives two rows with the same amounts; pairs without
+    a line are dropped.
+    """
+    extra = [k for k in (keys or []) if k not in ("parent_merchant", "label")]
+    return pairs.join(lines, ["parent_merchant", "merchant"]).select(
         *extra, "order_id", "format_name", *PAIR_COLUMNS, F.lit(method).alias("method_flag")
     )
 

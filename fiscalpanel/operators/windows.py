@@ -53,46 +53,71 @@ WINDOW_COLUMNS = [
 ]
 
 
-def window_periods(calendar: DataFrame, flags: DataFrame, mode: str) -> DataFrame:
-    """Calendar rows a window mode applies to, before the length filter."""
-    flagged = flags.select("parent_merchant").distinct()
-    cal = calendar.join(flagged, "parent_merchant", "left_semi")
-    if mode in ("extra_week", "ratio"):
-        return cal.join(extra_week_quarters(flags), ["parent_merchant", "label"], "left_semi")
-    if mode in ("lapping", "calendar_shift"):
-        return cal.join(shifted_quarters(calendar, flags), ["parent_merchant", "label"], "left_semi")
-    if mode == "prelim":
+def window_membership(calendar: DataFrame, flags: DataFrame, modes: list[str]) -> DataFrame:
+    """``(parent_merchant, label, mode)`` of every period a window mode applies to.
+
+    The extra-week quarters serve two modes, the shifted quarters two more,
+    and the Prelim rows of a flagged series the last; each set is derived once.
+    """
+    unknown = set(modes) - set(WINDOW_OFFSETS)
+    if unknown:
+        raise ValueError(f"unknown window modes {sorted(unknown)}")
+    parts = []
+    quarter_modes = [m for m in ("extra_week", "ratio") if m in modes]
+    if quarter_modes:
+        parts.append(extra_week_quarters(flags).withColumn("mode", F.explode(F.array(*map(F.lit, quarter_modes)))))
+    shift_modes = [m for m in ("lapping", "calendar_shift") if m in modes]
+    if shift_modes:
+        parts.append(shifted_quarters(calendar, flags).withColumn("mode", F.explode(F.array(*map(F.lit, shift_modes)))))
+    if "prelim" in modes:
         series = flags.select(
             "parent_merchant", F.concat(F.lit(PRELIM_PREFIX), F.substring("label", 1, 2)).alias("series")
         ).distinct()
-        return cal.join(series, ["parent_merchant", "series"], "left_semi")
-    raise ValueError(f"unknown window mode {mode!r}")
+        parts.append(
+            calendar.join(series, ["parent_merchant", "series"], "left_semi")
+            .select("parent_merchant", "label")
+            .withColumn("mode", F.lit("prelim"))
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _offset(mode: F.Column, position: int) -> F.Column:
+    expr = None
+    for m, offsets in WINDOW_OFFSETS.items():
+        expr = (F.when(mode == m, offsets[position]) if expr is None else expr.when(mode == m, offsets[position]))
+    return expr
+
 
+def adjust_windows(periods: DataFrame, mode: str | None = None) -> DataFrame:
+    """Keep periods of at least 14 days and add the adjusted window.
 
-def adjust_windows(periods: DataFrame, mode: str) -> DataFrame:
-    """Keep periods of at least 14 days and add the adjusted window of ``mode``."""
-    begin_off, end_off, report_off = WINDOW_OFFSETS[mode]
-    return (
+    ``mode`` names one window mode; without it the periods carry a ``mode``
+    column and each row takes that mode's offsets.
+    """
+    m = F.lit(mode) if mode is not None else F.col("mode")
+    out = (
         periods.filter(F.col("days") >= MIN_PERIOD_DAYS)
         .withColumn("days_left", F.col("report_days") - F.col("days"))
-        .withColumn("begin_date_adjusted", F.date_add("begin_date", begin_off))
-        .withColumn("end_date_adjusted", F.date_add("end_date", end_off))
-        .withColumn("report_end_date_adjusted", F.date_add("report_end_date", report_off))
+        .withColumn("begin_date_adjusted", F.date_add("begin_date", _offset(m, 0)))
+        .withColumn("end_date_adjusted", F.date_add("end_date", _offset(m, 1)))
+        .withColumn("report_end_date_adjusted", F.date_add("report_end_date", _offset(m, 2)))
         .withColumn("end_date_final", F.col("end_date_adjusted"))
-        .select(*WINDOW_COLUMNS)
     )
-
-
-def windows(calendar: DataFrame, flags: DataFrame, mode: str) -> DataFrame:
-    """The adjusted windows of one mode."""
-    return adjust_windows(window_periods(calendar, flags, mode), mode)
+    return out.select(*WINDOW_COLUMNS, *(["mode"] if mode is None else []))
 
 
 def all_windows(calendar: DataFrame, flags: DataFrame, modes: list[str] | None = None) -> DataFrame:
     """Windows of several modes stacked with a ``mode`` column, so one pass
     over the sales serves every report."""
-    out = None
-    for mode in modes or MODES:
-        w = windows(calendar, flags, mode).withColumn("mode", F.lit(mode))
-        out = w if out is None else out.unionByName(w)
-    return out
+    modes = list(MODES if modes is None else modes)
+    cal = calendar.join(flags.select("parent_merchant").distinct(), "parent_merchant", "left_semi")
+    periods = cal.join(window_membership(calendar, flags, modes).distinct(), ["parent_merchant", "label"])
+    return adjust_windows(periods)
+
+
+def windows(calendar: DataFrame, flags: DataFrame, mode: str) -> DataFrame:
+    """The adjusted windows of one mode."""
+    return all_windows(calendar, flags, [mode]).drop("mode")

@@ -13,6 +13,7 @@ scan per report and measure).
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fiscalpanel.operators.calendar_roll import roll_calendar
 from fiscalpanel.operators.denominators import daily_panel_denominator, pair_denominators, period_denominators_all
+from fiscalpanel.operators.joins import broadcast_if_small
 from fiscalpanel.operators.extra_week import detect_extra_weeks, extra_week_quarters, shifted_quarters
 from fiscalpanel.operators.reports import (
     EXTRA_WEEK_QUARTER_DAYS,
@@ -27,6 +29,7 @@ from fiscalpanel.operators.reports import (
     attach_denominators,
     attach_report_lines,
     blend_captive,
+    report_lines,
     keep_before_reported,
     keep_prior_days,
     merge_lapping,
@@ -63,6 +66,8 @@ RUN_OUTPUTS = [
     "prelim_ratios_index",
 ]
 
+UNSORTED_OUTPUTS = {"detect_extra_weeks", "extra_week_quarters", "shifted_quarters", "stage_daily_sales"}
+
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Cut lineage by a reliable checkpoint in the shared checkpoint folder."""
@@ -79,6 +84,7 @@ class AdjustedPanelSales:
         self.inputs = inputs
         self.params = params
         self.modes = list(MODES if modes is None else modes)
+        self._reports: dict[tuple[str, str], DataFrame] = {}
 
     # -- calendar and flags -------------------------------------------------
     @cached_property
@@ -113,10 +119,30 @@ class AdjustedPanelSales:
         """Aggregate from a published copy of the staged rows from now on."""
         self.__dict__["staged"] = staged
 
+    @cached_property
+    def window_span(self) -> tuple:
+        """First and last day any window touches (one small aggregate)."""
+        w = self.windows
+        row = w.agg(
+            F.min(F.least("begin_date", "begin_date_adjusted")).alias("lo"),
+            F.max(F.greatest("end_date", "end_date_final")).alias("hi"),
+        ).first()
+        return row["lo"], row["hi"]
+
     @cached_property
     def totals(self) -> DataFrame:
-        """Both measures for every window mode, window and brand."""
-        return _checkpoint(period_sales_all(daily_sales(self.staged), self.windows, KEYS))
+        """Both measures for every window mode, window and brand.
+
+        The sales are bounded to the days the windows touch first; the bound
+        reaches the scan as a pushed filter, so date-partitioned or
+        date-sorted storage skips the rest.
+        """
+        lo, hi = self.window_span
+        if lo is None:
+            staged = self.staged.limit(0)
+        else:
+            staged = self.staged.filter(F.col("date").between(F.lit(lo), F.lit(hi)))
+        return _checkpoint(period_sales_all(daily_sales(staged), self.windows, KEYS))
 
     @cached_property
     def denom_totals(self) -> DataFrame:
@@ -149,18 +175,31 @@ class AdjustedPanelSales:
             return keep_before_reported(report, self.inputs.reported, on="previous_label")
         return report
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Report lines keyed for matching, size-checked once for broadcast."""
+        return broadcast_if_small(_checkpoint(report_lines(self.inputs.options)))
+
     def report(self, mode: str, measure: str) -> DataFrame:
-        """The report of a window mode: cs, or index with denominators."""
-        if measure == "cs":
-            rep = attach_report_lines(self.pairs(mode, "cs"), self.inputs.options, "cs")
-        else:
-            rep = attach_report_lines(self.pairs(mode, "index"), self.inputs.options, "index")
-            rep = attach_denominators(rep, self.denominator_pairs(mode))
-        return self._filter(rep, mode)
+        """The report of a window mode: cs, or index with denominators.
+
+        Reports feed several outputs (merges, ratios, blends), so each is
+        cached after its first use; lost cached blocks are recomputed from the
+        checkpointed totals.
+        """
+        key = (mode, measure)
+        if key not in self._reports:
+            if measure == "cs":
+                rep = attach_report_lines(self.pairs(mode, "cs"), self.lines, "cs")
+            else:
+                rep = attach_report_lines(self.pairs(mode, "index"), self.lines, "index")
+                rep = attach_denominators(rep, self.denominator_pairs(mode))
+            self._reports[key] = self._filter(rep, mode).persist()
+        return self._reports[key]
 
     def store_sales_report(self, mode: str) -> DataFrame:
         """A cs-shaped report built on the index measure (store sales)."""
-        rep = attach_report_lines(pair_year_over_year(self.period_sales(mode, "index")), self.inputs.options, "cs")
+        rep = attach_report_lines(pair_year_over_year(self.period_sales(mode, "index")), self.lines, "cs")
         return self._filter(rep, mode)
 
     def prelim_ratios(self, measure: str) -> DataFrame:
@@ -198,24 +237,34 @@ class AdjustedPanelSales:
         return self.report(kind.removesuffix("_report"), measure)
 
     # -- publishing ------------------------------------------------------------
-    def publish(self, store: TableStore, fail_after: int | None = None) -> DataFrame:
+    def _publish_one(self, store: TableStore, name: str) -> tuple[str, int]:
+        sort_by = None if name in UNSORTED_OUTPUTS else REPORT_SORT
+        written = store.publish(self.output(name), name, sort_by=sort_by)
+        if name == "stage_daily_sales":
+            self.use_staged(written)
+        n = written.count()
+        log.info("published %s: %d rows", name, n)
+        return name, n
+
+    def publish(self, store: TableStore, fail_after: int | None = None, parallelism: int = 4) -> DataFrame:
         """Publish all sixteen outputs as new versions; return their row counts.
 
-        The staged rows are published first and the aggregates are then built
-        from that complete copy. ``fail_after`` stops the run after that many
-        outputs (used to exercise restarts).
+        The label tables and the staged rows are published first; the
+        period totals are then built once from that complete staged copy, and
+        the reports, which only read those totals, are written as concurrent
+        Spark jobs. ``fail_after`` stops the run after that many outputs
+        (used to exercise restarts).
         """
-        counts = []
-        for i, name in enumerate(RUN_OUTPUTS):
-            if fail_after is not None and i >= fail_after:
-                raise RuntimeError(f"run stopped before {name}")
-            df = self.output(name)
-            sort_by = REPORT_SORT if name not in ("detect_extra_weeks", "extra_week_quarters", "shifted_quarters", "stage_daily_sales") else None
-            written = store.publish(df, name, sort_by=sort_by)
-            if name == "stage_daily_sales":
-                self.use_staged(written)
-            n = written.count()
-            log.info("published %s: %d rows", name, n)
-            counts.append((name, n))
+        names = RUN_OUTPUTS if fail_after is None else RUN_OUTPUTS[:fail_after]
+        head = [n for n in names if n in UNSORTED_OUTPUTS]
+        tail = [n for n in names if n not in UNSORTED_OUTPUTS]
+        counts = dict(self._publish_one(store, n) for n in head)
+        if tail:
+            # Shared inputs are built once, before the concurrent writers start.
+            _ = self.totals, self.denom_totals, self.flags, self.lines
+            with ThreadPoolExecutor(max_workers=parallelism) as pool:
+                counts.update(pool.map(lambda n: self._publish_one(store, n), tail))
+        if fail_after is not None:
+            raise RuntimeError(f"run stopped after {len(counts)} outputs")
         spark = self.inputs.spark
-        return spark.createDataFrame(counts, "output string, row_count bigint")
+        return spark.createDataFrame([(n, counts[n]) for n in RUN_OUTPUTS], "output string, row_count bigint")

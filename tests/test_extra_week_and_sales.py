@@ -92,7 +92,7 @@ def test_period_sales_totals_and_pairs(case):
     p = {r["merchant"]: r for r in pairs.collect()}
     assert p["all"]["previous_label"] == "4Q2016" and p["all"]["current_label"] == "4Q2017"
     assert p["all"]["days"] == 91  # the prior year's length, as reported
-    rep = rp.attach_report_lines(pairs, opts, "cs")
+    rep = rp.attach_report_lines(pairs, rp.report_lines(opts), "cs")
     lines = sorted((r["order_id"], r["merchant"]) for r in rep.collect())
     assert lines == [(1, "all"), (2, "x"), (3, "x")]
 
