@@ -701,3 +701,50 @@ FROM d LEFT JOIN p USING (date)"""
 EXPECTED_SQL.update(
     {"coverage_fiscal_calendar": COVERAGE_FISCAL_CALENDAR_SQL, "sales_normalization_table": SALES_NORMALIZATION_TABLE_SQL}
 )
+
+EXTRA_WEEK_ADJUSTED_GROWTH_SQL = (
+    _with(*REPORT_BASE, *_cs_report("extra_week", "rep"))
+    + """, g AS (
+  SELECT order_id, format_name, parent_merchant, merchant, previous_label, current_label,
+    CASE WHEN previous_transaction_amount > 0
+         THEN CAST(current_transaction_amount AS DOUBLE) / CAST(previous_transaction_amount AS DOUBLE) - 1 END AS growth,
+    CASE WHEN previous_transaction_amount_adjusted > 0
+         THEN CAST(current_transaction_amount_adjusted AS DOUBLE) / CAST(previous_transaction_amount_adjusted AS DOUBLE) - 1
+    END AS growth_adjusted
+  FROM rep)
+SELECT *, growth - growth_adjusted AS extra_week_effect FROM g"""
+)
+
+_RUN_OUTPUT_SQL = {
+    "detect_extra_weeks": DETECT_EXTRA_WEEKS_SQL,
+    "extra_week_quarters": EXTRA_WEEK_QUARTERS_SQL,
+    "shifted_quarters": SHIFTED_QUARTERS_SQL,
+    "stage_daily_sales": STAGE_DAILY_SALES_SQL,
+    "extra_week_report_cs": EXTRA_WEEK_REPORT_CS_SQL,
+    "extra_week_report_index": EXTRA_WEEK_REPORT_INDEX_SQL,
+    "calendar_shift_final_cs": CALENDAR_SHIFT_FINAL_CS_SQL,
+    "calendar_shift_final_index": CALENDAR_SHIFT_FINAL_INDEX_SQL,
+    "lapping_report_cs": LAPPING_REPORT_CS_SQL,
+    "lapping_report_index": LAPPING_REPORT_INDEX_SQL,
+    "ratio_report_cs": RATIO_REPORT_CS_SQL,
+    "ratio_report_index": RATIO_REPORT_INDEX_SQL,
+    "prelim_report_cs": PRELIM_REPORT_CS_SQL,
+    "prelim_report_index": PRELIM_REPORT_INDEX_SQL,
+    "prelim_ratios_cs": PRELIM_RATIOS_CS_SQL,
+    "prelim_ratios_index": PRELIM_RATIOS_INDEX_SQL,
+}
+
+# Row counts of the sixteen outputs of the weekly run (and of a rerun).
+ADJUSTED_PANEL_SALES_RUN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS output, CAST(count(*) AS BIGINT) AS row_count FROM ({sql}) AS {name}_rows"
+    for name, sql in _RUN_OUTPUT_SQL.items()
+)
+RESTART_ADJUSTED_PANEL_SALES_SQL = ADJUSTED_PANEL_SALES_RUN_SQL
+
+EXPECTED_SQL.update(
+    {
+        "extra_week_adjusted_growth": EXTRA_WEEK_ADJUSTED_GROWTH_SQL,
+        "adjusted_panel_sales_run": ADJUSTED_PANEL_SALES_RUN_SQL,
+        "restart_adjusted_panel_sales": RESTART_ADJUSTED_PANEL_SALES_SQL,
+    }
+)

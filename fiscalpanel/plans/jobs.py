@@ -533,3 +533,11 @@ def sales_normalization_table(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, p = _setup(spark, data_dir)
     table = _sales_normalization_table(inputs.sales, _daily_panel_denominator(inputs.denom, p.panel_cobrands))
     return _publish(spark, p, table, "sales_normalization")
+
+
+def extra_week_adjusted_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """cs year-over-year growth per report line for 53-week quarters, over the
+    original and the adjusted windows, with the extra week's effect."""
+    inputs, p = _setup(spark, data_dir)
+    run = AdjustedPanelSales(inputs, p, modes=["extra_week"])
+    return fiscal.adjusted_yoy_growth(run.report("extra_week", "cs"))
