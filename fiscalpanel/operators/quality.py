@@ -20,6 +20,9 @@ SALES_COLUMNS = ["tab", "date", "cs_amount_all", "index_blended_amount_all", "lo
 LATE_AFTER_DAYS = 5
 MICROS_PER_DAY = 86_400_000_000
 
+# Copies of one identical row regenerated by a single task at most.
+HOT_ROW_CHUNK = 100_000
+
 SALES_RULES = ["late_delivery", "negative_cs", "null_cs", "null_index", "repeated_row", "unmapped_tab"]
 
 
@@ -39,14 +42,31 @@ def is_late(date_col: str = "date", loaded_col: str = "loaded_at") -> F.Column:
     return F.unix_micros(loaded_col) > limit
 
 
-def check_daily_sales(sales: DataFrame, options: DataFrame) -> DataFrame:
+def _expand_copies(rows: DataFrame, chunk: int) -> DataFrame:
+    """One row per copy again, numbered 1..copies.
+
+    A row with more than ``chunk`` copies is first split into chunks of copy
+    numbers that are spread over tasks, so one hot repeated row never
+    regenerates all its copies inside a single task.
+    """
+    normal = rows.filter(F.col("copies") <= chunk).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    hot = rows.filter(F.col("copies") > chunk)
+    starts = F.sequence(F.lit(1), F.col("copies"), F.lit(chunk))
+    pieces = hot.withColumn("_start", F.explode(starts)).repartition("tab", "date", "loaded_at", "_start")
+    spread = pieces.withColumn(
+        "_copy", F.explode(F.sequence(F.col("_start"), F.least(F.col("copies"), F.col("_start") + (chunk - 1))))
+    ).drop("_start")
+    return normal.unionByName(spread)
+
+
+def check_daily_sales(sales: DataFrame, options: DataFrame, chunk: int = HOT_ROW_CHUNK) -> DataFrame:
     """Every delivery row with the sorted list of rules it breaks.
 
     Of ``k`` identical rows, ``k - 1`` carry ``repeated_row``.
     """
     tabs = options.select("tab").distinct().withColumn("_mapped", F.lit(True))
     rows = _copies(sales).join(broadcast_if_small(tabs), "tab", "left")
-    expanded = rows.select(*SALES_COLUMNS, "_mapped", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy"))
+    expanded = _expand_copies(rows, chunk)
     checks = [
         F.when(F.col("_mapped").isNull(), F.lit("unmapped_tab")),
         F.when(F.col("cs_amount_all").isNull(), F.lit("null_cs")),

@@ -381,7 +381,7 @@ def read_schedule_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, p = _setup(spark, data_dir)
     passed, quarantine = validate_schedule(inputs.schedule)
     q = _publish(spark, p, quarantine, "schedule_quarantine")
-    log.info("schedule rows quarantined: %d", q.count())
+    log.info("schedule rows passed: %d, quarantined: %d", passed.count(), q.count())
     return passed
 
 

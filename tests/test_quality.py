@@ -102,3 +102,14 @@ def test_approx_active_tabs_within_five_percent(spark):
         assert w.weekday() == 0
         assert abs(got[w]["active_tabs"] - r["n"]) <= 0.05 * r["n"]
         assert got[w]["rows"] == r["rows"]
+
+
+def test_hot_repeated_row_is_expanded_exactly(spark):
+    d = D(2024, 1, 1)
+    rows = [("a", d, N(1), N(1), _ts(d, 1))] * 23 + [("a", d, N(2), N(1), _ts(d, 1))] * 2
+    opts = options(spark, [("a", "a", "all", 1, "A", "standard")])
+    checked = quality.check_daily_sales(sales(spark, rows), opts, chunk=5)
+    got = sorted((str(r["cs_amount_all"]), tuple(r["reasons"])) for r in checked.collect())
+    want = sorted([("1.0000000000", ())] + [("1.0000000000", ("repeated_row",))] * 22
+                  + [("2.0000000000", ())] + [("2.0000000000", ("repeated_row",))])
+    assert got == want
