@@ -73,9 +73,3 @@ def shift_label(label: Column | str, years: int) -> Column:
 def prelim(text: Column | str) -> Column:
     """Prefix with ``Prelim``; null stays null."""
     return F.concat(F.lit(PRELIM_PREFIX), _col(text))
-
-
-def series_of(label: Column | str) -> Column:
-    """Series of a label: the label without its trailing four-digit year."""
-    lab = _col(label)
-    return F.when(is_valid_label(lab), F.regexp_extract(lab, r"^(.*)[0-9]{4}$", 1))

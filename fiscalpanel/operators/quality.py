@@ -23,7 +23,6 @@ MICROS_PER_DAY = 86_400_000_000
 # Copies of one identical row regenerated by a single task at most.
 HOT_ROW_CHUNK = 100_000
 
-SALES_RULES = ["late_delivery", "negative_cs", "null_cs", "null_index", "repeated_row", "unmapped_tab"]
 
 
 def _copies(sales: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from fiscalpanel.operators.calendar_roll import calendar_sort_columns
@@ -77,14 +76,3 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     rdd = spark.read.text(path).rdd.zipWithIndex().map(lambda r: (int(r[1]), r[0][0]))
     schema = StructType([StructField("line_number", IntegerType(), False), StructField("line", StringType(), True)])
     return spark.createDataFrame(rdd, schema)
-
-
-def format_lines(calendar: DataFrame) -> DataFrame:
-    """The file's data lines built as text columns (no file involved)."""
-    fields = [
-        F.coalesce(F.date_format(c, FILE_DATE_FORMAT), F.lit(""))
-        if c.endswith("_date")
-        else F.coalesce(F.col(c).cast("string"), F.lit(""))
-        for c in CALENDAR_COLUMNS
-    ]
-    return calendar.select(*CALENDAR_COLUMNS, F.concat_ws("|", *fields).alias("line"))

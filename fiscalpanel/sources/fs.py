@@ -45,23 +45,3 @@ def delete_own(spark: SparkSession, path: str, recursive: bool = True) -> None:
     """Delete a path this process created earlier in the same run."""
     fs, p = _fs_path(spark, path)
     fs.delete(p, recursive)
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a marker or manifest), replacing it."""
-    fs, p = _fs_path(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs_path(spark, path)
-    stream = fs.open(p)
-    try:
-        jvm = spark.sparkContext._jvm
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()

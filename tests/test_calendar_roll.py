@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from fiscalpanel.functions.dates import cutoff_of
 from fiscalpanel.operators import calendar_roll as roll

@@ -1,8 +1,6 @@
-import datetime as dt
 import decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from fiscalpanel.operators import extra_week as ew
 from fiscalpanel.operators import reports as rp
