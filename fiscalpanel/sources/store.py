@@ -16,6 +16,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fiscalpanel.sources import fs
 
@@ -69,3 +70,23 @@ class TableStore:
         if path is None:
             raise FileNotFoundError(f"table {name} has no complete version under {self.root}")
         return self.spark.read.parquet(path)
+
+    def replace(self, df: DataFrame, name: str, sort_by: list[str] | None = None) -> DataFrame:
+        """Drop-and-recreate semantics: the new version is exactly ``df``."""
+        return self.publish(df, name, sort_by=sort_by)
+
+    def append(self, df: DataFrame, name: str) -> DataFrame:
+        """A new version holding the current rows plus ``df`` (by column name)."""
+        path = self.current_path(name)
+        if path is None:
+            return self.publish(df, name)
+        current = self.spark.read.parquet(path)
+        return self.publish(current.unionByName(df.select(*current.columns)), name)
+
+    def delete_where(self, name: str, condition) -> DataFrame:
+        """A new version without the rows where ``condition`` is true.
+
+        Rows where the condition is null are kept, as SQL ``DELETE`` keeps them.
+        """
+        current = self.read(name)
+        return self.publish(current.filter(~F.coalesce(condition, F.lit(False))), name)

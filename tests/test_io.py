@@ -86,3 +86,13 @@ def test_scripts_from_folder(spark):
         f.write("not a script")
     got = {r["script_name"]: r["sql_text"] for r in scripts_from_folder(spark, folder).collect()}
     assert got == {"qc/01.sql": "SELECT 1;\nSELECT 2"}
+
+
+def test_store_replace_append_delete(spark):
+    store = TableStore(spark, fresh_dir())
+    store.replace(spark.createDataFrame([(1, "a"), (2, None)], "k int, v string"), "t")
+    store.append(spark.createDataFrame([("c", 3)], "v string, k int"), "t")
+    assert sorted(tuple(r) for r in store.read("t").collect()) == [(1, "a"), (2, None), (3, "c")]
+    store.delete_where("t", F.col("v") == "a")
+    assert sorted(tuple(r) for r in store.read("t").collect()) == [(2, None), (3, "c")]
+    assert len(store.versions("t")) == 3
