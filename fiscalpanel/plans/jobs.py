@@ -31,6 +31,7 @@ from fiscalpanel.operators.sales import report_line_map as _report_line_map
 from fiscalpanel.params import RunParams, output_root
 from fiscalpanel.plans.panel_sales import RUN_OUTPUTS, AdjustedPanelSales
 from fiscalpanel.plans.weekly_calendar import calendar_roll_backfill as _backfill
+from fiscalpanel.plans.weekly_calendar import calendar_weekly_changes as _calendar_weekly_changes
 from fiscalpanel.plans.weekly_calendar import weekly_calendar_roll as _weekly_roll
 from fiscalpanel.sources.calendar_file import read_lines
 from fiscalpanel.sources.sql_batch import run_sql_batch
@@ -264,7 +265,9 @@ def _run_output(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
     kind, measure = name.rsplit("_", 1)
     run = AdjustedPanelSales(inputs, p, modes=_REPORT_MODES[kind])
     df = run.merged_calendar_shift(measure) if kind == "merge_lapping_rows" else run.output(name)
-    return _publish(spark, p, df, name, sort_by=["order_id", "previous_label"])
+    written = _publish(spark, p, df, name, sort_by=["order_id", "previous_label"])
+    run.release()
+    return written
 
 
 def extra_week_report_cs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,7 +354,9 @@ def blend_captive_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blended volume and store sales of captive report lines."""
     inputs, p = _setup(spark, data_dir)
     run = AdjustedPanelSales(inputs, p, modes=["calendar_shift"])
-    return _publish(spark, p, run.captive_blend(), "blend_captive_sales", sort_by=["order_id", "current_label"])
+    written = _publish(spark, p, run.captive_blend(), "blend_captive_sales", sort_by=["order_id", "current_label"])
+    run.release()
+    return written
 
 
 def adjusted_panel_sales_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -541,3 +546,9 @@ def extra_week_adjusted_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, p = _setup(spark, data_dir)
     run = AdjustedPanelSales(inputs, p, modes=["extra_week"])
     return fiscal.adjusted_yoy_growth(run.report("extra_week", "cs"))
+
+
+def calendar_weekly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows the Friday roll added, removed or changed against last week's."""
+    inputs, p = _setup(spark, data_dir)
+    return _calendar_weekly_changes(inputs.schedule, p.as_of)

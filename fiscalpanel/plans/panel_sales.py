@@ -237,6 +237,12 @@ class AdjustedPanelSales:
         return self.report(kind.removesuffix("_report"), measure)
 
     # -- publishing ------------------------------------------------------------
+    def release(self) -> None:
+        """Drop the cached reports once their outputs are written."""
+        for df in self._reports.values():
+            df.unpersist()
+        self._reports.clear()
+
     def _publish_one(self, store: TableStore, name: str) -> tuple[str, int]:
         sort_by = None if name in UNSORTED_OUTPUTS else REPORT_SORT
         written = store.publish(self.output(name), name, sort_by=sort_by)
@@ -264,6 +270,7 @@ class AdjustedPanelSales:
             _ = self.totals, self.denom_totals, self.flags, self.lines
             with ThreadPoolExecutor(max_workers=parallelism) as pool:
                 counts.update(pool.map(lambda n: self._publish_one(store, n), tail))
+        self.release()
         if fail_after is not None:
             raise RuntimeError(f"run stopped after {len(counts)} outputs")
         spark = self.inputs.spark

@@ -33,3 +33,41 @@ def calendar_roll_backfill(schedule: DataFrame, first: dt.date, last: dt.date) -
     fridays = fridays_between(F.lit(str(first)).cast("date"), F.lit(str(last)).cast("date"))
     tagged = schedule.withColumn("as_of", F.explode(fridays))
     return roll_calendar(tagged, F.col("as_of"))
+
+
+CHANGE_COLUMNS = ["begin_date", "end_date", "series", "days", "report_start_date", "report_end_date", "report_days"]
+
+
+def calendar_weekly_changes(schedule: DataFrame, as_of: dt.date) -> DataFrame:
+    """What the Friday roll changed against the previous Friday's calendar.
+
+    One row per company and label that was added, removed, or whose columns
+    changed between the calendar of ``as_of - 7 days`` and that of ``as_of``,
+    with the changed column names. Both weeks come from one roll keyed by
+    ``(as_of, company)``, and the comparison is a full outer join on
+    ``(company, label)``.
+    """
+    previous = as_of - dt.timedelta(days=7)
+    both = calendar_roll_backfill(schedule, previous, as_of)
+    old = both.filter(F.col("as_of") == F.lit(previous)).drop("as_of")
+    new = both.filter(F.col("as_of") == F.lit(as_of)).drop("as_of")
+    o = old.select("parent_merchant", "label", *[F.col(c).alias(f"_old_{c}") for c in CHANGE_COLUMNS], F.lit(True).alias("_in_old"))
+    n = new.select("parent_merchant", "label", *[F.col(c).alias(f"_new_{c}") for c in CHANGE_COLUMNS], F.lit(True).alias("_in_new"))
+    j = o.join(n, ["parent_merchant", "label"], "full_outer")
+    changed = F.array_compact(
+        F.array(*[F.when(~F.col(f"_old_{c}").eqNullSafe(F.col(f"_new_{c}")), F.lit(c)) for c in CHANGE_COLUMNS])
+    )
+    change = (
+        F.when(F.col("_in_old").isNull(), F.lit("added"))
+        .when(F.col("_in_new").isNull(), F.lit("removed"))
+        .when(F.size(changed) > 0, F.lit("changed"))
+    )
+    out = j.select(
+        F.lit(as_of).alias("as_of"),
+        "parent_merchant",
+        "label",
+        change.alias("change"),
+        F.when(F.col("_in_old").isNotNull() & F.col("_in_new").isNotNull(), changed).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+        *[F.col(f"_new_{c}").alias(c) for c in CHANGE_COLUMNS],
+    )
+    return out.filter(F.col("change").isNotNull())

@@ -132,3 +132,28 @@ def test_backfill_equals_one_roll_per_friday(spark):
         want = sorted(tuple(r) for r in roll.roll_calendar(s, f).collect())
         got = sorted(tuple(r)[1:] for r in back if r["as_of"] == f)
         assert got == want, f
+
+
+def test_weekly_changes_equal_brute_force_diff(spark):
+    from fiscalpanel.plans.weekly_calendar import CHANGE_COLUMNS, calendar_weekly_changes
+
+    rows = quarters("a", "1Q2016", D(2016, 1, 3), [91] * 8) + quarters("b", "1Q2016", D(2016, 1, 17), [91] * 7)
+    s = schedule(spark, rows)
+    for as_of in [D(2017, 10, 20), D(2017, 11, 3), D(2017, 12, 8)]:
+        old = {(r["parent_merchant"], r["label"]): r for r in roll.roll_calendar(s, as_of - dt.timedelta(days=7)).collect()}
+        new = {(r["parent_merchant"], r["label"]): r for r in roll.roll_calendar(s, as_of).collect()}
+        want = {}
+        for k in old.keys() | new.keys():
+            if k not in old:
+                want[k] = ("added", ())
+            elif k not in new:
+                want[k] = ("removed", ())
+            else:
+                cols = tuple(c for c in CHANGE_COLUMNS if old[k][c] != new[k][c])
+                if cols:
+                    want[k] = ("changed", cols)
+        got = {
+            (r["parent_merchant"], r["label"]): (r["change"], tuple(r["changed_columns"]))
+            for r in calendar_weekly_changes(s, as_of).collect()
+        }
+        assert got == want and want, as_of
