@@ -8,6 +8,10 @@ totals, and the sink upserts them: it writes the batch's rows under
 ``changes/batch_id=<n>/attempt=<id>``, and the current table is, per key, the
 row of the highest batch id.
 
+A compaction writes the current totals as a snapshot; readers take the
+newest complete snapshot plus the batches after it, so reading stays cheap
+however long the stream runs.
+
 Restarts: the checkpoint records which files each batch read and the state
 after it, so a stopped stream resumes from the last committed batch and a
 re-executed batch recomputes the same totals. Because the sink stores totals
@@ -24,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fiscalpanel.functions.money import AMOUNT_SUM_TYPE
+from fiscalpanel.sources import fs
 from fiscalpanel.sources.schemas import MACHINE_DATA_DAILY
 
 TOTAL_COLUMNS = ["tab", "date", "cs_amount", "index_amount", "deliveries", "last_loaded_at"]
@@ -71,10 +76,47 @@ def start_ingest(
     return writer.start()
 
 
+def _latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
+    best = None
+    for d in fs.list_dirs(spark, f"{table_dir}/snapshots"):
+        if d.startswith("upto=") and fs.exists(spark, f"{table_dir}/snapshots/{d}/_SUCCESS"):
+            upto = int(d.split("=", 1)[1].split("-", 1)[0])
+            if best is None or upto > best[0]:
+                best = (upto, f"{table_dir}/snapshots/{d}")
+    return best
+
+
 def current_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The upserted totals: per tab and day, the row of the latest batch."""
-    changes = spark.read.parquet(f"{table_dir}/changes")
+    """The upserted totals: per tab and day, the row of the latest batch.
+
+    Reads the newest complete snapshot and only the change batches after it;
+    ``batch_id`` is a partition column, so older batches are pruned.
+    """
+    changes = spark.read.parquet(f"{table_dir}/changes").select(*TOTAL_COLUMNS, "batch_id")
+    snap = _latest_snapshot(spark, table_dir)
+    if snap is not None:
+        upto, path = snap
+        base = spark.read.parquet(path).select(*TOTAL_COLUMNS).withColumn("batch_id", F.lit(upto))
+        changes = base.unionByName(changes.filter(F.col("batch_id") > upto))
     latest = changes.groupBy("tab", "date").agg(
         F.max_by(F.struct(*TOTAL_COLUMNS[2:]), F.col("batch_id")).alias("_t")
     )
     return latest.select("tab", "date", *[F.col(f"_t.{c}").alias(c) for c in TOTAL_COLUMNS[2:]])
+
+
+def compact(spark: SparkSession, table_dir: str) -> str | None:
+    """Write the current totals as a snapshot covering every batch so far.
+
+    Later reads start from the snapshot, so their cost stays bounded however
+    many micro-batches have run. Change files are left in place; a snapshot
+    only becomes visible once complete.
+    """
+    batches = spark.read.parquet(f"{table_dir}/changes").agg(F.max("batch_id").alias("m")).first()["m"]
+    if batches is None:
+        return None
+    snap = _latest_snapshot(spark, table_dir)
+    if snap is not None and snap[0] >= batches:
+        return snap[1]
+    path = f"{table_dir}/snapshots/upto={batches}-{uuid.uuid4().hex[:8]}"
+    current_totals(spark, table_dir).write.mode("errorifexists").parquet(path)
+    return path
