@@ -35,8 +35,8 @@ def write_calendar(calendar: DataFrame, out_dir: str, as_of: dt.date) -> str:
 
     Rows are in file order (company, report end, end, label descending).
     Spark writes the single sorted partition to a staging folder of this
-    call, and the part file is then moved to its final name, replacing the
-    file of an earlier run for the same date. The calendar has one row per
+    call, and the part file is then renamed to its final name in one rename
+    that replaces the file of an earlier run for the same date. The calendar has one row per
     company and period, so one writer task is bounded by the company count,
     not by sales volume.
     """
@@ -55,9 +55,7 @@ def write_calendar(calendar: DataFrame, out_dir: str, as_of: dt.date) -> str:
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
     final = f"{out_dir}/{calendar_file_name(as_of)}"
-    if fs.exists(spark, final):
-        fs.delete_own(spark, final, recursive=False)
-    fs.rename(spark, parts[0], final)
+    fs.rename_replacing(spark, parts[0], final)
     fs.delete_own(spark, staging)
     # Checksumming local file systems keep a hidden ".<name>.crc" beside the
     # file; the published folder holds the calendar file alone.

@@ -34,11 +34,20 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().toString() for s in fs.listStatus(p) if s.isFile()]
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = _fs_path(spark, src)
-    _, d = _fs_path(spark, dst)
-    if not fs.rename(s, d):
-        raise OSError(f"could not rename {src} to {dst}")
+
+def rename_replacing(spark: SparkSession, src: str, dst: str) -> None:
+    """Move ``src`` to ``dst`` in one rename that replaces an existing ``dst``.
+
+    Readers see either the old or the new file, never a missing one.
+    """
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    conf = sc._jsc.hadoopConfiguration()
+    s, d = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
+    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(d.toUri(), conf)
+    opts = sc._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    fc.rename(s, d, opts)
 
 
 def delete_own(spark: SparkSession, path: str, recursive: bool = True) -> None:
