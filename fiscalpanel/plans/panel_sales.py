@@ -13,6 +13,7 @@ scan per report and measure).
 from __future__ import annotations
 
 import logging
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
@@ -85,6 +86,7 @@ class AdjustedPanelSales:
         self.params = params
         self.modes = list(MODES if modes is None else modes)
         self._reports: dict[tuple[str, str], DataFrame] = {}
+        self._reports_lock = threading.Lock()
 
     # -- calendar and flags -------------------------------------------------
     @cached_property
@@ -188,6 +190,11 @@ class AdjustedPanelSales:
         checkpointed totals.
         """
         key = (mode, measure)
+        with self._reports_lock:
+            return self._report_locked(key)
+
+    def _report_locked(self, key: tuple[str, str]) -> DataFrame:
+        mode, measure = key
         if key not in self._reports:
             if measure == "cs":
                 rep = attach_report_lines(self.pairs(mode, "cs"), self.lines, "cs")
