@@ -12,12 +12,15 @@ from fiscalpanel.functions.dates import days_between
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows
+    (default :data:`BROADCAST_MAX_ROWS`).
 
-    The count runs over the small side alone. Above the bound the plan keeps a
-    shuffle join (and AQE may still pick a broadcast from runtime sizes).
+    The count runs over the small side alone and stops after the bound. Above
+    it the plan keeps a shuffle join on the equi-keys (and adaptive execution
+    may still pick a broadcast from runtime sizes).
     """
+    max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
