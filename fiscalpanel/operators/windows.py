@@ -78,6 +78,8 @@ def window_membership(calendar: DataFrame, flags: DataFrame, modes: list[str]) -
             .select("parent_merchant", "label")
             .withColumn("mode", F.lit("prelim"))
         )
+    if not parts:
+        return calendar.select("parent_merchant", "label", F.lit("").alias("mode")).limit(0)
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
