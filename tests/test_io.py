@@ -96,3 +96,17 @@ def test_store_replace_append_delete(spark):
     store.delete_where("t", F.col("v") == "a")
     assert sorted(tuple(r) for r in store.read("t").collect()) == [(2, None), (3, "c")]
     assert len(store.versions("t")) == 3
+
+
+def test_weekly_sql_batch_on_the_delivered_scripts(spark):
+    from fiscalpanel.plans import jobs
+    from tests.conftest import data_dir
+
+    done = [(r["position"], r["script_name"]) for r in jobs.run_sql_batch_job(spark, data_dir("sf0.01")).orderBy("position").collect()]
+    names = [n for _, n in done]
+    assert [p for p, _ in done] == list(range(1, len(done) + 1))
+    assert names == sorted(names) and "adhoc/11_scratch.sql" not in names
+    # the script after the last completed one refers to a missing column and stops the batch
+    assert done[-1][1] < "qc/07_broken_reference.sql" and len(done) == 6
+    resumed = [(r["position"], r["script_name"]) for r in jobs.resume_sql_batch(spark, data_dir("sf0.01")).orderBy("position").collect()]
+    assert resumed[0] == (8, "qc/08_covered_parents.sql") and [p for p, _ in resumed] == [8, 9, 10, 11]
