@@ -79,7 +79,7 @@ def window_membership(calendar: DataFrame, flags: DataFrame, modes: list[str]) -
             .withColumn("mode", F.lit("prelim"))
         )
     if not parts:
-        return calendar.select("parent_merchant", "label", F.lit("").alias("mode")).limit(0)
+        return calendar.select("parent_merchant", "label", F.lit("").alias("mode")).filter(F.lit(False))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

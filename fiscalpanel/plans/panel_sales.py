@@ -141,7 +141,7 @@ class AdjustedPanelSales:
         """
         lo, hi = self.window_span
         if lo is None:
-            staged = self.staged.limit(0)
+            staged = self.staged.filter(F.lit(False))
         else:
             staged = self.staged.filter(F.col("date").between(F.lit(lo), F.lit(hi)))
         return _checkpoint(period_sales_all(daily_sales(staged), self.windows, KEYS))
