@@ -131,9 +131,8 @@ class AdjustedPanelSales:
         ).first()
         return row["lo"], row["hi"]
 
-    @cached_property
-    def totals(self) -> DataFrame:
-        """Both measures for every window mode, window and brand.
+    def totals_plan(self) -> DataFrame:
+        """The period-totals plan before it is checkpointed.
 
         The sales are bounded to the days the windows touch first; the bound
         reaches the scan as a pushed filter, so date-partitioned or
@@ -144,7 +143,12 @@ class AdjustedPanelSales:
             staged = self.staged.filter(F.lit(False))
         else:
             staged = self.staged.filter(F.col("date").between(F.lit(lo), F.lit(hi)))
-        return _checkpoint(period_sales_all(daily_sales(staged), self.windows, KEYS))
+        return period_sales_all(daily_sales(staged), self.windows, KEYS)
+
+    @cached_property
+    def totals(self) -> DataFrame:
+        """Both measures for every window mode, window and brand."""
+        return _checkpoint(self.totals_plan())
 
     @cached_property
     def denom_totals(self) -> DataFrame:

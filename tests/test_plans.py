@@ -41,3 +41,12 @@ def test_scans_are_pruned_and_filtered(spark):
     assert "ReadSchema: struct<tab:string,date:date,cs_amount_all" in plan
     gaps = _plan(jobs.tab_coverage_gaps(spark, d))
     assert "ReadSchema: struct<tab:string,date:date>" in gaps
+
+
+def test_weekly_totals_push_the_window_date_bound_into_the_scan(spark):
+    run = AdjustedPanelSales(Inputs(spark, data_dir("sf0.001")), RunParams())
+    lo, hi = run.window_span
+    plan = _plan(run.totals_plan())
+    assert f"GreaterThanOrEqual(date,{lo})" in plan and f"LessThanOrEqual(date,{hi})" in plan
+    for bad in FORBIDDEN:
+        assert bad not in plan
