@@ -23,7 +23,7 @@ from fiscalpanel.llm.common import let
 
 #: Band of natural logarithms of (documents / documents with the term).
 LOWEST_IDF, HIGHEST_IDF = 1.5, 9.5
-SUBSETS = 32
+SUBSETS = 20
 #: Hex digits of each hash in a fingerprint.
 DIGITS = 4
 CLASS_BITS = 20

@@ -40,7 +40,9 @@ def words_of(text: Column) -> Column:
 
 
 def _without(text: Column, characters: str) -> Column:
-    return F.translate(text, characters, "")
+    for character in characters:
+        text = F.replace(text, F.lit(character), F.lit(""))
+    return text
 
 
 def _windows(hashes: Column, size: int) -> Column:
@@ -113,7 +115,7 @@ def likeness_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 def measures(text: Column, weights: Column) -> Column:
     """A struct of all counts of one text and its ``likeness``."""
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(_without(line, SPACES)) > 0)
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACES}]"))
 
     def from_hashes(h: Column) -> Column:
         scores = let(weights, lambda w: F.aggregate(_ngram_classes(h), F.lit(0.0), lambda s, c: s + F.get(w, c)))
