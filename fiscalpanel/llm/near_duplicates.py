@@ -12,9 +12,9 @@ class, named after its smallest ``doc_id``.
 
 Copies are joined first, so a text counts once however often it occurs. In a
 bucket of candidates all are compared with one centre instead of with each
-other. Only where members are still in different classes are more pairs
-compared: all of them in buckets of up to ``SMALL`` texts, and further random
-centres in larger ones, for as long as that finds links.
+other. Where members are then in different classes, those outside the largest
+class are compared with all others. If they are more than ``SMALL``, random
+centres are taken turn by turn, for as long as that finds links.
 
 Null and empty texts are copies of each other. Texts of under five words have
 one shingle. Rows that share a ``doc_id`` are one document. An empty table
@@ -36,8 +36,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 #: A pair of similarity 0.8 shares one of the bands with a chance of 0.99999997.
 BANDS, BAND_PLACES = 24, 3
-#: Buckets of up to so many texts have all their pairs compared.
-SMALL = 30
+#: A bucket is settled at once if so many texts or fewer are outside its largest class.
+SMALL = 50
 CENTRES = 8
 
 _M1, _M2, _STEP = (np.uint64(x) for x in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15))
@@ -140,7 +140,6 @@ def components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id that it is linked with, directly or through others."""
     both = written(links.union(links.select("b", "a")).toDF("doc_id", "other").distinct(), "links")
     classes = both.groupBy("doc_id").agg(F.least("doc_id", F.min("other")).alias("class_id"))
-    classes = written(classes, "classes")
     while True:
         named = classes.toDF("other", "found")
         spread = both.join(named, "other").groupBy("doc_id").agg(F.min("found").alias("found"))
@@ -156,22 +155,27 @@ def components(links: DataFrame) -> DataFrame:
             return classes
 
 
-def _candidates(rows: DataFrame, turn: int) -> DataFrame:
-    """Pairs to compare among ``rows`` of unsettled buckets: ``key``, ``doc_id``, ``n`` shingles, ``class_id``, ``members``."""
-    centre = F.struct("doc_id", "n", "class_id").alias("centre")
-    if turn == 0:
-        centres = rows.groupBy("key").agg(F.min(centre).alias("centre"))
-    else:
-        large = rows.filter(F.col("members") > SMALL)
-        order = F.xxhash64(F.lit(turn), "doc_id")
-        some = large.groupBy("key", F.pmod(order, F.lit(CENTRES)).alias("salt")).agg(F.min_by(centre, order).alias("centre"))
-        centres = some.drop("salt").union(rows.filter(F.col("members") <= SMALL).select("key", centre))
+def _compared(rows: DataFrame, centres: DataFrame) -> DataFrame:
+    """Pairs of each of ``rows`` with the ``centre`` of its bucket, if they are in different classes and alike in size."""
     a, b = F.least("doc_id", "centre.doc_id"), F.greatest("doc_id", "centre.doc_id")
     alike = F.least("n", "centre.n") >= MIN_SIMILARITY * F.greatest("n", "centre.n") - 2
     apart = F.col("class_id") != F.col("centre.class_id")
     return rows.join(centres, "key").filter(alike & apart).select(a.alias("a"), b.alias("b")).distinct()
 
 
+def _centres(rows: DataFrame, turn: int) -> DataFrame:
+    """Texts that the others of their bucket are compared with.
+
+    ``rows`` name the largest class of the bucket and the number of texts ``outside`` it. If those are few, all of
+    them are centres, which settles the bucket; else some are picked by a hash that changes with each turn.
+    """
+    centre = F.struct("doc_id", "n", "class_id").alias("centre")
+    order = F.xxhash64(F.lit(turn), "doc_id")
+    few = rows.filter((F.col("outside") <= SMALL) & (F.col("class_id") != F.col("largest"))).select("key", centre)
+    many = rows.filter(F.col("outside") > SMALL).groupBy("key", F.pmod(order, F.lit(CENTRES)).alias("salt"))
+    return few.union(many.agg(F.min_by(centre, order).alias("centre")).drop("salt"))
+
+
 def classes(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id`` of every document."""
     sketched = written(sketches(whole_texts(docs)), "sketches")
@@ -182,28 +186,33 @@ def classes(docs: DataFrame) -> DataFrame:
     members = distinct.filter(F.length("shingles") > 0).select(
         "doc_id", (F.length("shingles") / 4).cast("int").alias("n"), F.explode("bands").alias("key")
     )
-    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-    buckets = written(members.join(shared, "key"), "buckets")
+    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
+    buckets = written(members.join(shared.select("key"), "key"), "buckets")
     ids = buckets.select("doc_id").distinct()
     sets = written(sketched.select("doc_id", "shingles").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "sets")
 
-    unsettled = buckets.withColumn("class_id", F.col("doc_id"))
-    links, turn, more = None, 0, True
-    while more:
-        found = written(linked(_candidates(unsettled, turn), sets), "found")
-        # After two turns only large buckets are left, and those only while they yield links.
-        more = turn == 0 or not found.isEmpty()
-        if more:
-            links = found if links is None else links.union(found)
-            named = components(links)
-            own = F.coalesce("class_id", "doc_id").alias("class_id")
-            placed = buckets.join(named, "doc_id", "left").select("key", "doc_id", "n", "members", own)
-            if turn > 0:
-                placed = placed.filter(F.col("members") > SMALL)
-            mixed = placed.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-            unsettled = written(placed.join(mixed.filter("low < high").select("key"), "key", "left_semi"), "unsettled")
-            more = not unsettled.isEmpty()
-        turn += 1
+    alone = buckets.withColumn("class_id", F.col("doc_id"))
+    smallest = alone.groupBy("key").agg(F.min(F.struct("doc_id", "n", "class_id")).alias("centre"))
+    links = written(linked(_compared(alone, smallest), sets), "found")
+    named, turn = components(links), 1
+    while True:
+        own = F.coalesce("class_id", "doc_id").alias("class_id")
+        placed = buckets.join(named, "doc_id", "left").select("key", "doc_id", "n", own)
+        by_class = placed.groupBy("key", "class_id").agg(F.count(F.lit(1)).alias("texts"))
+        mixed = by_class.groupBy("key").agg(
+            F.max_by("class_id", "texts").alias("largest"), (F.sum("texts") - F.max("texts")).alias("outside")
+        )
+        mixed = written(mixed.filter("outside > 0"), "unsettled")
+        unsettled = placed.join(mixed, "key")
+        found = written(linked(_compared(unsettled, _centres(unsettled, turn)), sets), "found")
+        if found.isEmpty():
+            break
+        links, turn = links.union(found), turn + 1
+        named = components(links)
+        still_open = mixed.filter(F.col("outside") > SMALL).select("key")
+        if still_open.isEmpty():
+            break
+        buckets = buckets.join(still_open, "key", "left_semi")
 
     own = F.coalesce("class_id", "first_id").alias("class_id")
     of_text = copies.join(named.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select("copy_of", own)

@@ -137,22 +137,24 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``row`` (all columns of the document as they came) and ``verdict`` with its counts and decisions."""
     weights = likeness_weights(docs, trusted)
     rows = docs.select(F.struct("*").alias("row"), weights.scalar().alias("weights"))
-    found = rows.select("row", measures(F.coalesce("row.text", F.lit("")), F.col("weights")).alias("m"))
-    n_words, repeated = F.col("m.words.n_words"), F.col("m.words.n_repeat_words")
-    failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
-    return found.select(
-        "row",
-        F.struct(
+
+    def decide(m: Column) -> Column:
+        n_words, repeated, likeness = m["words"]["n_words"], m["words"]["n_repeat_words"], m["words"]["likeness"]
+        failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
+        return F.struct(
             n_words.alias("n_words"),
-            "m.word_chars",
-            "m.n_symbols",
-            "m.n_dup_lines",
+            m["word_chars"].alias("word_chars"),
+            m["n_symbols"].alias("n_symbols"),
+            m["n_dup_lines"].alias("n_dup_lines"),
             repeated.alias("n_repeat_words"),
             failed.alias("base_failed"),
-            (~failed & (F.col("m.words.likeness") >= MIN_LIKENESS)).alias("kept"),
-            F.col("m.words.likeness").alias("likeness"),
-        ).alias("verdict"),
-    )
+            (~failed & (likeness >= MIN_LIKENESS)).alias("kept"),
+            likeness.alias("likeness"),
+        )
+
+    # One expression, so that a filter on it counts everything once.
+    counted = measures(F.coalesce("row.text", F.lit("")), F.col("weights"))
+    return rows.select("row", let(counted, decide).alias("verdict"))
 
 
 def keep_good(docs: DataFrame, trusted: DataFrame) -> DataFrame:
