@@ -61,6 +61,8 @@ def period_denominators_all(daily_panel: DataFrame, windows: DataFrame, keys: li
     """
     keys = keys or ["parent_merchant", "label"]
     wd = window_days(windows, keys + ["days"]).withColumnRenamed("date", "optimized_date")
+    # One row per day: computed once, for the size check and the join.
+    daily_panel = daily_panel.checkpoint(eager=True)
     joined = wd.join(broadcast_if_small(daily_panel), "optimized_date")
     o, a = F.col("in_original"), F.col("in_adjusted")
     extra = [k for k in keys if k not in ("parent_merchant", "label")]
@@ -113,7 +115,7 @@ def sales_normalization_table(sales: DataFrame, daily_panel: DataFrame) -> DataF
         F.sum("index_blended_amount_all").cast(AMOUNT_SUM_TYPE).alias("index_amount"),
         F.count(F.lit(1)).alias("deliveries"),
     )
-    panel = daily_panel.select(F.col("optimized_date").alias("date"), F.col("transactions").alias("panel_transactions"))
+    panel = daily_panel.checkpoint(eager=True).select(F.col("optimized_date").alias("date"), F.col("transactions").alias("panel_transactions"))
     out = daily.join(broadcast_if_small(panel), "date", "left")
     return out.select(
         "tab",

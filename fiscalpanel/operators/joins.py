@@ -42,4 +42,5 @@ def window_days(windows: DataFrame, keys: list[str]) -> DataFrame:
                        F.explode(days_between(lo, hi)).alias("date"))
         .withColumn("in_original", d.between(F.col("begin_date"), F.col("end_date")))
         .withColumn("in_adjusted", d.between(F.col("begin_date_adjusted"), F.col("end_date_final")))
+        .filter("in_original or in_adjusted")
     )

@@ -37,7 +37,7 @@ from fiscalpanel.sources.calendar_file import read_lines
 from fiscalpanel.sources.sql_batch import run_sql_batch
 from fiscalpanel.sources.store import TableStore
 from fiscalpanel.sources.tables import Inputs
-from fiscalpanel.streaming.sales_ingest import current_totals, delivery_stream, start_ingest
+from fiscalpanel.streaming.sales_ingest import current_totals, start_ingest, table_stream
 
 log = logging.getLogger(__name__)
 
@@ -400,9 +400,11 @@ def calendar_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sales_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined delivery rows with the rules they break."""
+    """Quarantined delivery rows with the rules they break; the other rows are
+    published unchanged as ``daily_sales_passed``."""
     inputs, p = _setup(spark, data_dir)
-    quarantine, _passed = quality.daily_sales_validation(inputs.sales, inputs.options)
+    quarantine, passed = quality.daily_sales_validation(inputs.sales, inputs.options)
+    _publish(spark, p, passed, "daily_sales_passed")
     q = _publish(spark, p, quarantine, "daily_sales_quarantine")
     for row in quality.rule_counts(q).collect():
         log.info("deliveries breaking %s: %d", row["rule"], row["count"])
@@ -518,7 +520,7 @@ def daily_sales_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     _, p = _setup(spark, data_dir)
     tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     base = f"{output_root(spark, p)}/streams/daily_sales-{tag}"
-    stream = delivery_stream(spark, data_dir, file_filter="machine_data_daily.parquet")
+    stream = table_stream(spark, data_dir, "machine_data_daily")
     query = start_ingest(stream, f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
     return current_totals(spark, f"{base}/table")

@@ -11,6 +11,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from fiscalpanel.operators.calendar_roll import calendar_sort_columns
@@ -18,7 +19,15 @@ from fiscalpanel.sources import fs
 from fiscalpanel.sources.schemas import CALENDAR_COLUMNS, SCHEDULE
 
 FILE_DATE_FORMAT = "M/d/yyyy"
-FILE_OPTIONS = {"sep": "|", "header": "true", "dateFormat": FILE_DATE_FORMAT}
+# Fields stand as they are: no quotes around them, and outer spaces are kept.
+FILE_OPTIONS = {
+    "sep": "|",
+    "header": "true",
+    "dateFormat": FILE_DATE_FORMAT,
+    "quote": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def calendar_file_name(as_of: dt.date) -> str:
@@ -43,10 +52,16 @@ def write_calendar(calendar: DataFrame, out_dir: str, as_of: dt.date) -> str:
     spark = calendar.sparkSession
     out_dir = out_dir.rstrip("/")
     staging = f"{out_dir}/_staging-{uuid.uuid4().hex}"
+    texts = [f.name for f in calendar.select(*CALENDAR_COLUMNS).schema if isinstance(f.dataType, StringType)]
+    whole = {
+        c: F.when(F.col(c).rlike(r"[|\r\n]"), F.raise_error(F.concat(F.lit("can't stand in a field: "), c))).otherwise(F.col(c))
+        for c in texts
+    }
     (
         calendar.select(*CALENDAR_COLUMNS)
-        .orderBy(*calendar_sort_columns())
-        .coalesce(1)
+        .withColumns(whole)
+        .repartition(1)
+        .sortWithinPartitions(*calendar_sort_columns())
         .write.options(**FILE_OPTIONS)
         .option("emptyValue", "")
         .csv(staging)

@@ -1,13 +1,14 @@
 """Running a folder of SQL scripts as one batch.
 
 Scripts run one at a time in ascending name order (byte order), minus
-exclusions; each script may hold several statements and comments. A script
-is handed to Spark as one SQL compound block (``BEGIN ... END``), so Spark's
-own parser splits the statements and they run in order in the session;
-temporary views a script creates stay visible to later scripts. The result
-of the script's last query is executed in full (to a no-op sink) so the time
-covers the work, not just planning. The batch stops at the first failing
-script; earlier scripts keep their effects.
+exclusions; each script may hold several statements and comments. Spark's own
+parser splits a script, and its statements run in order in the session;
+temporary views a script creates stay visible to later scripts. Every query is
+executed in full to a no-op sink, so the time covers the work and no result
+reaches the driver. A script with control flow (IF, loops, variables) runs as
+one compound block; Spark gathers the result of its last query in the driver,
+so such scripts should write large results to tables. The batch stops at the
+first failing script; earlier scripts keep their effects.
 """
 
 from __future__ import annotations
@@ -58,15 +59,22 @@ def run_order(names: Sequence[str], exclusions: Sequence[str] = ()) -> list[tupl
 
 
 def execute_script(spark: SparkSession, text: str) -> None:
-    """Run every statement of a script in order and execute the last result."""
+    """Run every statement of a script in order, each query to its last row."""
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    block = f"BEGIN\n{text}\n;\nEND"
     try:
-        result = spark.sql(f"BEGIN\n{text}\n;\nEND")
+        parsed = parser.parsePlan(block)
     except Exception as first:
         if "PARSE_SYNTAX_ERROR" not in str(first):
             raise
         # The script already ends with its own statement terminator.
-        result = spark.sql(f"BEGIN\n{text}\nEND")
-    result.write.format("noop").mode("overwrite").save()
+        block = f"BEGIN\n{text}\nEND"
+        parsed = parser.parsePlan(block)
+    parts = parsed.collection()
+    parts = [parts.apply(i) for i in range(parts.size())]
+    plain = all(part.getClass().getSimpleName() == "SingleStatement" for part in parts)
+    for statement in [part.getText() for part in parts] if plain else [block]:
+        spark.sql(statement).write.format("noop").mode("overwrite").save()
 
 
 def run_sql_batch(

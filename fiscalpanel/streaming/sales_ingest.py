@@ -34,14 +34,28 @@ from fiscalpanel.sources.schemas import MACHINE_DATA_DAILY
 TOTAL_COLUMNS = ["tab", "date", "cs_amount", "index_amount", "deliveries", "last_loaded_at"]
 
 
-def delivery_stream(spark: SparkSession, folder: str, file_filter: str | None = None, max_files: int | None = None) -> DataFrame:
+#: Deliveries count however late they come. Spark's own limit would skip files a week older than the newest.
+MAX_FILE_AGE = "36500d"
+#: A backlog is worked off in steps of so many files.
+FILES_PER_BATCH = 1000
+
+
+def delivery_stream(
+    spark: SparkSession, folder: str, file_filter: str | None = None, max_files: int = FILES_PER_BATCH
+) -> DataFrame:
     """Deliveries under ``folder`` as a stream, with the declared schema."""
-    reader = spark.readStream.schema(MACHINE_DATA_DAILY)
+    reader = spark.readStream.schema(MACHINE_DATA_DAILY).option("maxFileAge", MAX_FILE_AGE)
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    return reader.option("maxFilesPerTrigger", str(max_files)).parquet(folder)
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The deliveries of table ``<data_dir>/<name>.parquet``, which is a folder of part files or a single file."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if fs.is_dir(spark, path):
+        return delivery_stream(spark, path)
+    return delivery_stream(spark, data_dir, file_filter=f"{name}.parquet")
 
 
 def running_totals(deliveries: DataFrame) -> DataFrame:
