@@ -29,8 +29,8 @@ MIN_WORDS, MAX_REPEATED_PERCENT = 10, 20
 CLASSES = 1 << 16
 #: Trusted documents that the target multinomial is fitted on, at most.
 MAX_TRUSTED = 20_000
-#: Added to each class before the two multinomials are compared.
-SMOOTHING = 1.0
+#: Added to the seen and to the expected count of each class, so that rare n-grams say little.
+SMOOTHING = 5.0
 #: Lowest mean log-likelihood ratio of a document that is kept.
 MIN_LIKENESS = -0.2
 
@@ -105,8 +105,8 @@ def likeness_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         F.sum("n").alias("all"),
         F.sort_array(F.collect_list(F.struct("class", "good", "n"))).alias("classes"),
     )
-    share = lambda n, total: F.log((n + SMOOTHING) / (total + SMOOTHING * CLASSES))
-    ratio = lambda x: share(x["good"], F.col("all_good")) - share(x["n"], F.col("all"))
+    expected = lambda x: x["n"] * F.col("all_good") / F.col("all")
+    ratio = lambda x: F.log((x["good"] + SMOOTHING) / (expected(x) + SMOOTHING))
     zero = lambda x: F.lit(0.0)
     return rows.select(
         F.when(F.col("all_good") > 0, F.transform("classes", ratio)).otherwise(F.transform("classes", zero)).alias("weights")
