@@ -12,7 +12,7 @@ segment. Segments whose anchor occurs once are done with. Equal segments
 become one with a count. The rest are gathered by anchor, their suffixes are
 sorted in two stages, and adjacent ones with ``LENGTH`` common bytes are
 repeats. An anchor with very many different segments, such as the edge of a
-licence text, has its windows counted by digest across tasks instead.
+licence text, has blocks of its windows counted by digest across tasks instead.
 
 Null and empty texts have nothing to remove. Repeated rows are copies of each
 other, so all of their windows repeat. Rows must differ in ``doc_id``.
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,8 @@ STRETCH = 1 << 22
 #: Suffixes sorted at once, and segments of one anchor that are still sorted together.
 SORTED_AT_ONCE = 300_000
 MAX_SEGMENTS = 1000
+#: Beyond that, windows are compared in blocks of so many neighbours, down to single ones.
+BLOCK_SIZES = [64, 8, 1]
 
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _POSITION = np.uint64((1 << 23) - 1)
@@ -142,23 +145,57 @@ def _sorted_repeats(rows: DataFrame) -> DataFrame:
     return together.mapInArrow(run, "anchor long, digest long, runs array<int>")
 
 
-def _counted_repeats(rows: DataFrame) -> DataFrame:
-    """The same for anchors with very many segments: windows meet by digest, spread over all tasks."""
+def _blocks(rows: DataFrame, size: int) -> DataFrame:
+    """The windows of ``rows`` in blocks of ``size`` neighbours.
+
+    Blocks end at fixed distances before the anchor, so equal windows lie in blocks at the same distance. ``inner``
+    is a digest of the bytes that all windows of a full block share, ``outer`` one of all bytes of this block.
+    """
+
+    def cut(row: dict) -> Iterator[tuple]:
+        raw, digest = row["bytes"], lambda part: xxhash.xxh3_128_digest(part)
+        windows = len(raw) - LENGTH + 1
+        anchor = int(np.argmax(gram_hashes(np.frombuffer(raw, np.uint8)).view(np.int64) == row["anchor"]))
+        for number in range((anchor - windows + 1) // size, anchor // size + 1):
+            end = anchor - number * size
+            start = end - size + 1
+            first, last = max(start, 0), min(end, windows - 1)
+            part = raw[first : last + LENGTH]
+            inner = digest(b"%d:%d:" % (row["anchor"], number) + raw[end : start + LENGTH])
+            yield row["anchor"], row["digest"], row["copies"], row["at"] + first, inner, digest(part), part
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["anchor", "digest", "copies", "at", "inner", "outer", "bytes"]
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
         for batch in batches:
-            for row in batch.to_pylist():
-                raw = row["bytes"]
-                windows = [hashlib.md5(raw[i : i + LENGTH]).digest() for i in range(len(raw) - LENGTH + 1)]
-                n = len(windows)
-                columns = [pa.array([row[k]] * n, pa.int64()) for k in ("anchor", "digest", "copies")]
-                columns += [pa.array(range(n), pa.int32()), pa.array(windows, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "digest", "copies", "at", "window"])
+            for low in range(0, len(batch), 1000):
+                found = zip(*(block for row in batch.slice(low, 1000).to_pylist() for block in cut(row)), strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(found, kinds, strict=True)], names)
 
-    windows = rows.mapInArrow(run, "anchor long, digest long, copies long, at int, window binary")
-    often = windows.groupBy("window").agg(F.sum("copies").alias("n")).filter("n > 1")
-    flagged = windows.join(often, "window", "left_semi").groupBy("anchor", "digest").agg(F.collect_set("at").alias("at"))
-    return flagged.select("anchor", "digest", F.flatten(F.transform("at", lambda x: F.array(x, x))).alias("runs"))
+    schema = "anchor long, digest long, copies long, at int, inner binary, outer binary, bytes binary"
+    return rows.select("anchor", "digest", "copies", "at", "bytes").mapInArrow(run, schema)
+
+
+def _counted_repeats(rows: DataFrame) -> DataFrame:
+    """The same for anchors with very many segments: blocks of windows meet by digest, spread over all tasks.
+
+    Blocks with equal bytes repeat as a whole and go on as one. Of the others, only those that share their inner bytes
+    with a different block can hold a repeated window, and are cut into smaller blocks.
+    """
+    rows, settled = rows.withColumn("at", F.lit(0)), []
+    for size in BLOCK_SIZES:
+        blocks = written(_blocks(rows, size), "blocks")
+        different = blocks.groupBy("inner", "outer").agg(
+            F.sum("copies").alias("copies"), F.min(F.struct("anchor", "digest", "at", "bytes")).alias("block")
+        )
+        different = written(different, "different-blocks")
+        repeated = different.filter("copies > 1").select("inner", "outer")
+        run = F.array(F.col("at"), F.col("at") + F.octet_length("bytes") - LENGTH)
+        settled.append(blocks.join(repeated, ["inner", "outer"], "left_semi").select("anchor", "digest", run.alias("run")))
+        open_ones = different.groupBy("inner").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+        rows = different.join(open_ones, "inner", "left_semi").select("copies", "block.*")
+    runs = reduce(DataFrame.union, settled)
+    return runs.groupBy("anchor", "digest").agg(F.flatten(F.collect_set("run")).alias("runs"))
 
 
 def repeated_ranges(texts: DataFrame) -> DataFrame:
@@ -185,10 +222,11 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     rows = written(
         with_text.select("bytes", "parts").mapInArrow(cut, "anchor long, digest long, copies long, bytes binary"), "shared"
     )
-    crowded = rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > MAX_SEGMENTS)
-    few = _sorted_repeats(rows.join(crowded, "anchor", "left_anti"))
-    many = _counted_repeats(rows.join(crowded, "anchor", "left_semi"))
-    repeats = written(few.union(many).filter(F.size("runs") > 0), "repeats")
+    crowded = written(rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > MAX_SEGMENTS), "crowded")
+    repeats = _sorted_repeats(rows.join(crowded, "anchor", "left_anti"))
+    if not crowded.isEmpty():
+        repeats = repeats.union(_counted_repeats(rows.join(crowded, "anchor", "left_semi")))
+    repeats = written(repeats.filter(F.size("runs") > 0), "repeats")
     placed = found.join(repeats, ["anchor", "digest"]).select(
         "doc_id", F.transform("runs", lambda x: x + F.col("first")).alias("runs")
     )
