@@ -6,7 +6,7 @@ with the weight as rate: arrivals fall on random places of the signature,
 each place keeps the earliest one, and a process ends once it is later than
 all of them. Two signatures agree in a place with the probability Jaccard
 similarity of the texts. Texts that agree in all places of a band are
-candidates, and a candidate pair is a link if the exact Jaccard similarity of
+candidates if half of all places agree too, and a candidate pair is a link if the exact Jaccard similarity of
 the two sets of shingles is ``MIN_SIMILARITY`` or more. Linked texts form a
 class, named after its smallest ``doc_id``.
 
@@ -36,6 +36,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 #: A pair of similarity 0.8 shares one of the bands with a chance of 0.99999997.
 BANDS, BAND_PLACES = 24, 3
+#: Candidates that agree in fewer places aren't compared. A pair of similarity 0.8 does so with a chance of 3e-9.
+MIN_PLACES = 36
 #: A bucket is settled at once if so many texts or fewer are outside its largest class.
 SMALL = 50
 CENTRES = 8
@@ -94,7 +96,12 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def sketches(texts: DataFrame) -> DataFrame:
-    """For each row of ``doc_id`` and ``text``: ``bands``, and the distinct ``shingles`` as sorted 32-bit hashes."""
+    """For each row of ``doc_id`` and ``text``: ``bands``, ``places`` and ``shingles``.
+
+    ``places`` holds 8 bits of each place of the signature, marked with its number. ``shingles`` are the distinct ones,
+    as sorted 32-bit hashes.
+    """
+    numbers = np.arange(BANDS * BAND_PLACES, dtype=np.uint64) << np.uint64(8)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,12 +116,15 @@ def sketches(texts: DataFrame) -> DataFrame:
                 ends = np.searchsorted(doc, np.arange(len(part) + 1))
                 sets = [short[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)]
                 keys = pa.FixedSizeListArray.from_arrays(pa.array(band_keys(found).ravel()), BANDS)
-                columns = [part["doc_id"], part["copy_of"], keys.cast(pa.list_(pa.int64())), pa.array(sets, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "copy_of", "bands", "shingles"])
+                marked = (found & np.uint64(255) | numbers).astype(np.int16)
+                places = pa.FixedSizeListArray.from_arrays(pa.array(marked.ravel()), BANDS * BAND_PLACES)
+                columns = [part["doc_id"], part["copy_of"], keys.cast(pa.list_(pa.int64()))]
+                columns += [places.cast(pa.list_(pa.int16())), pa.array(sets, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "copy_of", "bands", "places", "shingles"])
 
     words = F.transform(F.filter(F.split("text", r"\s+"), lambda w: w != ""), lambda w: F.xxhash64(w))
     rows = texts.select(F.col("doc_id").cast("long"), F.md5("text").alias("copy_of"), words.alias("words"))
-    return rows.mapInArrow(run, "doc_id long, copy_of string, bands array<long>, shingles binary")
+    return rows.mapInArrow(run, "doc_id long, copy_of string, bands array<long>, places array<short>, shingles binary")
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -156,11 +166,12 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _compared(rows: DataFrame, centres: DataFrame) -> DataFrame:
-    """Pairs of each of ``rows`` with the ``centre`` of its bucket, if they are in different classes and alike in size."""
+    """Pairs of each of ``rows`` with the ``centre`` of its bucket, if they are in different classes and may be similar."""
     a, b = F.least("doc_id", "centre.doc_id"), F.greatest("doc_id", "centre.doc_id")
     alike = F.least("n", "centre.n") >= MIN_SIMILARITY * F.greatest("n", "centre.n") - 2
     apart = F.col("class_id") != F.col("centre.class_id")
-    return rows.join(centres, "key").filter(alike & apart).select(a.alias("a"), b.alias("b")).distinct()
+    agreeing = F.size(F.array_intersect("places", "centre.places")) >= MIN_PLACES
+    return rows.join(centres, "key").filter(alike & apart & agreeing).select(a.alias("a"), b.alias("b")).distinct()
 
 
 def _centres(rows: DataFrame, turn: int) -> DataFrame:
@@ -169,7 +180,7 @@ def _centres(rows: DataFrame, turn: int) -> DataFrame:
     ``rows`` name the largest class of the bucket and the number of texts ``outside`` it. If those are few, all of
     them are centres, which settles the bucket; else some are picked by a hash that changes with each turn.
     """
-    centre = F.struct("doc_id", "n", "class_id").alias("centre")
+    centre = F.struct("doc_id", "n", "class_id", "places").alias("centre")
     order = F.xxhash64(F.lit(turn), "doc_id")
     few = rows.filter((F.col("outside") <= SMALL) & (F.col("class_id") != F.col("largest"))).select("key", centre)
     many = rows.filter(F.col("outside") > SMALL).groupBy("key", F.pmod(order, F.lit(CENTRES)).alias("salt"))
@@ -187,17 +198,19 @@ def classes(docs: DataFrame) -> DataFrame:
         "doc_id", (F.length("shingles") / 4).cast("int").alias("n"), F.explode("bands").alias("key")
     )
     shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
-    buckets = written(members.join(shared.select("key"), "key"), "buckets")
-    ids = buckets.select("doc_id").distinct()
-    sets = written(sketched.select("doc_id", "shingles").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "sets")
+    filled = written(members.join(shared.select("key"), "key"), "buckets")
+    own_sketch = sketched.select("doc_id", "places", "shingles")
+    ids = filled.select("doc_id").distinct()
+    sets = written(own_sketch.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "sets")
+    buckets = written(filled.join(sets.select("doc_id", "places"), "doc_id"), "buckets-with-places")
 
     alone = buckets.withColumn("class_id", F.col("doc_id"))
-    smallest = alone.groupBy("key").agg(F.min(F.struct("doc_id", "n", "class_id")).alias("centre"))
+    smallest = alone.groupBy("key").agg(F.min(F.struct("doc_id", "n", "class_id", "places")).alias("centre"))
     links = written(linked(_compared(alone, smallest), sets), "found")
     named, turn = components(links), 1
     while True:
         own = F.coalesce("class_id", "doc_id").alias("class_id")
-        placed = buckets.join(named, "doc_id", "left").select("key", "doc_id", "n", own)
+        placed = buckets.join(named, "doc_id", "left").select("key", "doc_id", "n", "places", own)
         by_class = placed.groupBy("key", "class_id").agg(F.count(F.lit(1)).alias("texts"))
         mixed = by_class.groupBy("key").agg(
             F.max_by("class_id", "texts").alias("largest"), (F.sum("texts") - F.max("texts")).alias("outside")
