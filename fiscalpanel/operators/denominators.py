@@ -57,7 +57,7 @@ def period_denominators_all(daily_panel: DataFrame, windows: DataFrame, keys: li
 
     A window yields a row only when panel rows fall in both ranges. Windows
     are joined on their own key, so a missing period of one company never
-    shifts another.
+    shifts another. Windows with one label but different dates stay apart.
     """
     keys = keys or ["parent_merchant", "label"]
     wd = window_days(windows, keys + ["days"]).withColumnRenamed("date", "optimized_date")
@@ -67,7 +67,7 @@ def period_denominators_all(daily_panel: DataFrame, windows: DataFrame, keys: li
     o, a = F.col("in_original"), F.col("in_adjusted")
     extra = [k for k in keys if k not in ("parent_merchant", "label")]
     return (
-        joined.groupBy(*keys, "days")
+        joined.groupBy(*keys, "days", "begin_date", "end_date", "begin_date_adjusted", "end_date_final")
         .agg(
             F.sum(F.when(o, F.col("transactions"))).cast(AMOUNT_SUM_TYPE).alias("unadjusted_denom"),
             F.sum(F.when(a, F.col("transactions"))).cast(AMOUNT_SUM_TYPE).alias("adjusted_denom"),

@@ -1,6 +1,7 @@
 import decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from fiscalpanel.operators import extra_week as ew
 from fiscalpanel.operators import reports as rp
@@ -160,6 +161,9 @@ def test_denominators_sum_core_panel_only(spark):
     assert per["4Q2017"]["unadjusted_denom"] == n(60) and per["4Q2017"]["adjusted_denom"] == n(60)
     pairs = pair_denominators(period_denominators_all(daily, w)).collect()
     assert [(r["previous_label"], r["current_label"], r["current_days"]) for r in pairs] == [("4Q2017", "4Q2018", 3)]
+    moved = w.filter("label = '4Q2017'").withColumn("begin_date", F.lit(D(2017, 1, 2)))
+    both = period_denominators_all(daily, w.filter("label = '4Q2017'").union(moved)).collect()
+    assert sorted(r["unadjusted_denom"] for r in both) == [n(40), n(60)]
 
 
 def test_suppress_and_merge(spark):
