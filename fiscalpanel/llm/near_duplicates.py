@@ -13,8 +13,9 @@ class, named after its smallest ``doc_id``.
 Copies are joined first, so a text counts once however often it occurs. In a
 bucket of candidates all are compared with one centre instead of with each
 other. Where members are then in different classes, those outside the largest
-class are compared with all others. If they are more than ``SMALL``, random
-centres are taken turn by turn, for as long as that finds links.
+class are compared with all others. If they are more than ``SMALL``, a few
+random centres first join what is easily joined; then blocks of those that are
+still outside meet all blocks of the bucket.
 
 Null and empty texts are copies of each other. Texts of under five words have
 one shingle. Rows that share a ``doc_id`` are one document. An empty table
@@ -38,9 +39,13 @@ MIN_SIMILARITY = 0.8
 BANDS, BAND_PLACES = 24, 3
 #: Candidates that agree in fewer places aren't compared. A pair of similarity 0.8 does so with a chance of 3e-9.
 MIN_PLACES = 36
-#: A bucket is settled at once if so many texts or fewer are outside its largest class.
+#: A bucket is settled pair by pair if so many texts or fewer are outside its largest class, else in blocks.
 SMALL = 50
 CENTRES = 8
+#: About so many texts are in a block, ...
+BLOCK = 500
+#: ... and their common shingles are counted so many at a time.
+AT_ONCE = 4096
 
 _M1, _M2, _STEP = (np.uint64(x) for x in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15))
 
@@ -174,19 +179,97 @@ def _compared(rows: DataFrame, centres: DataFrame) -> DataFrame:
     return rows.join(centres, "key").filter(alike & apart & agreeing).select(a.alias("a"), b.alias("b")).distinct()
 
 
-def _centres(rows: DataFrame, turn: int) -> DataFrame:
+def _mixed(buckets: DataFrame, named: DataFrame) -> DataFrame:
+    """The rows of buckets with texts of different classes.
+
+    They name the ``largest`` class of the bucket and the numbers of texts ``inside`` and ``outside`` it.
+    """
+    own = F.coalesce("class_id", "doc_id").alias("class_id")
+    placed = buckets.join(named, "doc_id", "left").select("key", "doc_id", "n", "places", own)
+    by_class = placed.groupBy("key", "class_id").agg(F.count(F.lit(1)).alias("texts"))
+    mixed = by_class.groupBy("key").agg(
+        F.max_by("class_id", "texts").alias("largest"),
+        F.max("texts").alias("inside"),
+        (F.sum("texts") - F.max("texts")).alias("outside"),
+    )
+    return placed.join(written(mixed.filter("outside > 0"), "mixed"), "key")
+
+
+def _centres(rows: DataFrame) -> DataFrame:
     """Texts that the others of their bucket are compared with.
 
-    ``rows`` name the largest class of the bucket and the number of texts ``outside`` it. If those are few, all of
-    them are centres, which settles the bucket; else some are picked by a hash that changes with each turn.
+    If few are outside the largest class, all of them are centres, which settles the bucket; else some are picked by
+    a hash.
     """
     centre = F.struct("doc_id", "n", "class_id", "places").alias("centre")
-    order = F.xxhash64(F.lit(turn), "doc_id")
+    order = F.xxhash64("key", "doc_id")
     few = rows.filter((F.col("outside") <= SMALL) & (F.col("class_id") != F.col("largest"))).select("key", centre)
     many = rows.filter(F.col("outside") > SMALL).groupBy("key", F.pmod(order, F.lit(CENTRES)).alias("salt"))
     return few.union(many.agg(F.min_by(centre, order).alias("centre")).drop("salt"))
 
 
+def common_shingles(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``one`` has in common with each of ``other``."""
+    sets = [*one, *other]
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    values, column = np.unique(np.concatenate(sets), return_inverse=True)
+    first = row < len(one)
+    shared = np.zeros((2, len(values)), dtype=bool)
+    shared[0, column[first]] = shared[1, column[~first]] = True
+    # Most shingles are on one side only and add nothing.
+    on_both = shared.all(axis=0)
+    kept = on_both[column]
+    row, column = row[kept], (np.cumsum(on_both) - 1)[column[kept]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    same = np.zeros((len(one), len(other)))
+    for low in range(0, int(on_both.sum()), AT_ONCE):
+        a, b = np.searchsorted(column, [low, low + AT_ONCE])
+        has = np.zeros((len(sets), AT_ONCE), dtype=np.float32)
+        has[row[a:b], column[a:b] - low] = 1
+        same += has[: len(one)] @ has[len(one) :].T
+    return same
+
+
+def _links_in_blocks(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` between the classes of a bucket, from all texts outside its largest class and all others.
+
+    The texts are dealt into blocks, and every two blocks that can hold a new link meet in a group of their own. Of
+    classes that are linked there, each gets one link with the smallest that it reaches.
+    """
+
+    def run(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        block, name = group["block"].to_numpy(), group["class_id"].to_numpy()
+        held = [np.frombuffer(s.as_buffer(), "<u4") for s in group["shingles"]]
+        left = np.flatnonzero(block == group["low"][0].as_py())
+        right = np.flatnonzero(block == group["high"][0].as_py())
+        found = name.copy()
+        if len(left) and len(right):
+            size = np.array([len(s) for s in held])
+            same = common_shingles([held[i] for i in left], [held[i] for i in right])
+            x, y = np.nonzero(same >= MIN_SIMILARITY * (size[left][:, None] + size[right] - same))
+            x, y = left[x], right[y]
+            while (found[x] != found[y]).any():
+                least = np.minimum(found[x], found[y])
+                np.minimum.at(found, x, least)
+                np.minimum.at(found, y, least)
+        moved = found != name
+        return pa.table({"a": found[moved], "b": name[moved]})
+
+    outer, inner = (F.ceil(F.col(c) / BLOCK).cast("int") for c in ("outside", "inside"))
+    salt = F.xxhash64("doc_id")
+    is_outside = F.col("class_id") != F.col("largest")
+    block = F.when(is_outside, F.pmod(salt, outer)).otherwise(outer + F.pmod(salt, inner)).cast("int")
+    # Two blocks of the largest class needn't meet.
+    partners = F.sequence(F.lit(0), F.when(is_outside, outer + inner).otherwise(outer) - 1)
+    dealt = rows.select("key", "doc_id", "class_id", block.alias("block"), partners.alias("partners"))
+    full = dealt.join(sets.select("doc_id", "shingles"), "doc_id").withColumn("partner", F.explode("partners"))
+    low, high = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
+    meeting = full.select("key", low, high, "block", "class_id", "shingles")
+    return meeting.groupBy("key", "low", "high").applyInArrow(run, "a long, b long").distinct()
+
+
 def classes(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id`` of every document."""
     sketched = written(sketches(whole_texts(docs)), "sketches")
@@ -207,25 +290,16 @@ def classes(docs: DataFrame) -> DataFrame:
     alone = buckets.withColumn("class_id", F.col("doc_id"))
     smallest = alone.groupBy("key").agg(F.min(F.struct("doc_id", "n", "class_id", "places")).alias("centre"))
     links = written(linked(_compared(alone, smallest), sets), "found")
-    named, turn = components(links), 1
-    while True:
-        own = F.coalesce("class_id", "doc_id").alias("class_id")
-        placed = buckets.join(named, "doc_id", "left").select("key", "doc_id", "n", "places", own)
-        by_class = placed.groupBy("key", "class_id").agg(F.count(F.lit(1)).alias("texts"))
-        mixed = by_class.groupBy("key").agg(
-            F.max_by("class_id", "texts").alias("largest"), (F.sum("texts") - F.max("texts")).alias("outside")
-        )
-        mixed = written(mixed.filter("outside > 0"), "unsettled")
-        unsettled = placed.join(mixed, "key")
-        found = written(linked(_compared(unsettled, _centres(unsettled, turn)), sets), "found")
-        if found.isEmpty():
-            break
-        links, turn = links.union(found), turn + 1
+    named = components(links)
+    mixed = _mixed(buckets, named)
+    found = written(linked(_compared(mixed, _centres(mixed)), sets), "found")
+    if not found.isEmpty():
+        links = links.union(found)
         named = components(links)
-        still_open = mixed.filter(F.col("outside") > SMALL).select("key")
-        if still_open.isEmpty():
-            break
-        buckets = buckets.join(still_open, "key", "left_semi")
+    crowded = written(mixed.filter(F.col("outside") > SMALL).select("key", "doc_id", "n", "places"), "crowded")
+    if not crowded.isEmpty():
+        found = written(_links_in_blocks(_mixed(crowded, named), sets), "found")
+        named = components(links.union(found))
 
     own = F.coalesce("class_id", "first_id").alias("class_id")
     of_text = copies.join(named.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select("copy_of", own)

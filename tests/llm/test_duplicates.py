@@ -27,6 +27,17 @@ def test_near_duplicates_form_classes(spark):
     assert near_duplicates.classes(documents(spark, texts).filter("doc_id < 0")).count() == 0
 
 
+def test_pairs_hidden_among_pages_of_one_template_are_found(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 100)
+    template = prose(244)
+    texts = [f"{template} {prose(40)}" for _ in range(400)]  # any two are 0.75 alike
+    pairs = {380 + k: 200 + 7 * k for k in range(20)}
+    for new, old in pairs.items():
+        texts[new] = texts[old].rsplit(" ", 30)[0] + " " + prose(30)  # 0.806 alike
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.classes(documents(spark, texts)).collect()}
+    assert found == {i: pairs.get(i, i) for i in range(400)}
+
+
 def _brute_force(texts, length):
     raw = [(t or "").encode() for t in texts]
     often = Counter(r[i : i + length] for r in raw for i in range(len(r) - length + 1))
