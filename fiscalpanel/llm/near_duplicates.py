@@ -1,14 +1,15 @@
-"""Near-duplicate documents by ProbMinHash over weighted word shingles.
-
-Every distinct text is a set of windows of five words, weighted by how often
-each occurs. Its signature comes from one exponential process per shingle,
-with the weight as rate: arrivals fall on random places of the signature,
-each place keeps the earliest one, and a process ends once it is later than
-all of them. Two signatures agree in a place with the probability Jaccard
-similarity of the texts. Texts that agree in all places of a band are
-candidates if half of all places agree too, and a candidate pair is a link if the exact Jaccard similarity of
-the two sets of shingles is ``MIN_SIMILARITY`` or more. Linked texts form a
-class, named after its smallest ``doc_id``.
+"""Near-duplicate documents by ProbMinHash over word shingles.
+
+Every distinct text is a set of windows of five words. Its signature comes
+from one exponential process per shingle: arrivals fall on random places of
+the signature, each place keeps the earliest one, and a process ends once it
+is later than all of them. All shingles have the same rate, however often they
+occur, so two signatures agree in a place with the Jaccard similarity of the
+two sets. Texts that agree in all places of a band are candidates if half of
+all places agree too, and a candidate pair is a link if its exact Jaccard
+similarity is ``MIN_SIMILARITY`` or more. A line that one text repeats many
+times thus hides no link. Linked texts form a class, named after its smallest
+``doc_id``.
 
 Copies are joined first, so a text counts once however often it occurs. In a
 bucket of candidates all are compared with one centre instead of with each
@@ -57,8 +58,8 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each document, sorted: document number, 52-bit hash and count.
+def shingles(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each document, sorted: document number and 52-bit hash.
 
     ``words`` are hashes of all words, document by document; at most 4096 documents.
     """
@@ -71,25 +72,25 @@ def shingles(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     padded = np.concatenate([words, np.zeros(SHINGLE_WORDS, np.uint64)])
     for k in range(SHINGLE_WORDS):
         value = np.where(left > k, _mix(value + _STEP + padded[at + k]), value)
-    keys, counts = np.unique(doc << np.uint64(52) | value >> np.uint64(12), return_counts=True)
-    return (keys >> np.uint64(52)).astype(np.int64), keys & np.uint64((1 << 52) - 1), counts
+    keys = np.unique(doc << np.uint64(52) | value >> np.uint64(12))
+    return (keys >> np.uint64(52)).astype(np.int64), keys & np.uint64((1 << 52) - 1)
 
 
-def signatures(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, docs: int, places: int) -> np.ndarray:
+def signatures(doc: np.ndarray, shingle: np.ndarray, docs: int, places: int) -> np.ndarray:
     """ProbMinHash signatures: a row of ``places`` shingles for each of ``docs`` documents."""
     earliest = np.full(docs * places, np.inf)
     kept = np.zeros(docs * places, dtype=np.uint64)
     time, state = np.zeros(len(doc)), _mix(shingle)
     while len(doc):
         state = _mix(state + _STEP)
-        time = time - np.log(((state >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)) / weight
+        time = time - np.log(((state >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53))
         place = doc * places + (_mix(state) % np.uint64(places)).astype(np.int64)
         np.minimum.at(earliest, place, time)
         first = earliest[place] == time
         kept[place[first]] = shingle[first]
         # A process that is later than every place of its document can't change it any more.
         going = time < earliest.reshape(docs, places).max(axis=1)[doc]
-        doc, shingle, weight, time, state = (x[going] for x in (doc, shingle, weight, time, state))
+        doc, shingle, time, state = (x[going] for x in (doc, shingle, time, state))
     return kept.reshape(docs, places)
 
 
@@ -115,8 +116,8 @@ def sketches(texts: DataFrame) -> DataFrame:
                 bounds = np.asarray(part["words"].offsets, dtype=np.int64)
                 words = part["words"].flatten().to_numpy(zero_copy_only=False).view(np.uint64)
                 bounds = bounds - bounds[0]
-                doc, shingle, count = shingles(words, bounds)
-                found = signatures(doc, shingle, 1 + np.log(count), len(part), BANDS * BAND_PLACES)
+                doc, shingle = shingles(words, bounds)
+                found = signatures(doc, shingle, len(part), BANDS * BAND_PLACES)
                 short = (shingle >> np.uint64(20)).astype("<u4")
                 ends = np.searchsorted(doc, np.arange(len(part) + 1))
                 sets = [short[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)]

@@ -38,6 +38,13 @@ def test_pairs_hidden_among_pages_of_one_template_are_found(spark, monkeypatch):
     assert found == {i: pairs.get(i, i) for i in range(400)}
 
 
+def test_a_line_repeated_many_times_hides_no_link(spark):
+    texts = [prose(66) for _ in range(20)]
+    texts += [f"{text} {' '.join([prose(10)] * 200)}" for text in texts]  # 0.82 alike, whatever the number of repeats
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.classes(documents(spark, texts)).collect()}
+    assert found == {i: i % 20 for i in range(40)}
+
+
 def _brute_force(texts, length):
     raw = [(t or "").encode() for t in texts]
     often = Counter(r[i : i + length] for r in raw for i in range(len(r) - length + 1))
