@@ -73,9 +73,22 @@ URL_RULES = {
 }
 
 
+def page_labels(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """``page_id`` of pages whose document is labelled, and whether it is ``bad``: of low quality or toxic.
+
+    The path of a page ends in the id of its document.
+    """
+    doc_id = F.regexp_extract(url_templates.address(F.col("url"))[1], r"/([0-9]{1,18})(?:\.html)?/?$", 1)
+    named = pages.select("page_id", doc_id.try_cast("long").alias("doc_id"))
+    bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    return named.join(labels.select("doc_id", bad.alias("bad")), "doc_id").select("page_id", "bad")
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its address."""
-    return url_templates.judge(spark.read.parquet(f"{data_dir}/pages.parquet"), URL_RULES)
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return url_templates.judge(pages, URL_RULES, page_labels(pages, labels))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

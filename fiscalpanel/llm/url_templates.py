@@ -4,7 +4,8 @@ Rules come first: a rule covers its host, all hosts below it and the paths
 that start with its path, and the longest rule wins. Every other page is
 judged by the template of its path. Per host, the paths form a tree; where a
 place in the tree takes many values, those that hold few pages become the
-wildcard ``*``. Pages that a rule decides serve as labels. Sibling branches
+wildcard ``*``. Pages with a known judgement and pages that a rule decides
+serve as labels; where a page has both, the rule counts. Sibling branches
 whose shares of blocked pages don't differ significantly are merged, and a
 template is rejected if its share of blocked pages, smoothed by what the same
 template shows on all hosts, is high. Pages of templates without evidence pass.
@@ -96,10 +97,11 @@ def rejected_templates(tree: DataFrame) -> DataFrame:
     return each.filter(smoothed >= REJECTED_SHARE).select("host", "template")
 
 
-def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
+def judge(pages: DataFrame, rules: dict[str, str], labels: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``host``, ``path``, the ``rule`` that covers the page, ``verdict`` and ``template``.
 
-    ``rules`` maps ``host/path`` to ``allow`` or ``block``.
+    ``rules`` maps ``host/path`` to ``allow`` or ``block``. ``labels`` holds the ``page_id`` of judged pages and
+    whether they are ``bad``; they are evidence for templates and don't decide their own page.
     """
     host, path = address(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
@@ -107,8 +109,12 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     by_rule = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         by_rule = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(by_rule)
-    rows = written(ruled.withColumn("by_rule", by_rule), "addresses")
-    number = lambda verdict: F.count(F.when(F.col("by_rule") == verdict, 1))
+    ruled = ruled.withColumn("by_rule", by_rule).withColumn("label", F.col("by_rule"))
+    if labels is not None:
+        judged = labels.groupBy("page_id").agg(F.when(F.max("bad"), "block").otherwise("allow").alias("judgement"))
+        ruled = ruled.join(judged, "page_id", "left").withColumn("label", F.coalesce("by_rule", "judgement"))
+    rows = written(ruled, "addresses")
+    number = lambda verdict: F.count(F.when(F.col("label") == verdict, 1))
     paths = rows.groupBy("host", "path").agg(
         F.count(F.lit(1)).alias("n"), number("allow").alias("allowed"), number("block").alias("blocked")
     )
