@@ -1,4 +1,4 @@
-"""I-Match document fingerprints over randomised subsets of a lexicon.
+"""Document fingerprints over randomised subsets of a lexicon, after I-Match.
 
 The lexicon holds the terms whose inverse document frequency lies in a chosen
 band: very common terms say little, and very rare ones are often slips. For
@@ -12,6 +12,11 @@ Terms are counted by hashed class, so the lexicon has a fixed size for any
 corpus. A text without a term in the lexicon is hashed over all its terms, and
 null and empty texts share the fingerprint of no terms. Equal texts always
 have equal fingerprints.
+
+I-Match proper hashes all terms of a document in subsets fixed for the corpus,
+so most edits change every hash. Here a place rests on one or two terms, as in
+MinHash: edited texts stay alike, and long texts that differ in a few terms
+only can have equal fingerprints.
 """
 
 from __future__ import annotations
