@@ -97,3 +97,17 @@ def totals_before(df: DataFrame, order: str, value: str, name: str) -> DataFrame
     running = F.coalesce(F.sum(value).over(rows), F.lit(0))
     base = F.create_map(*earlier[1:])[F.col("_range")]
     return placed.withColumn(name, (running + base).cast("long")).drop("_range")
+
+
+def _plain_letters() -> bytes:
+    """Byte table: A-Z become a-z, other ASCII characters but letters and digits become blanks."""
+    kept = {*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)}
+    return bytes(b + 32 if 0x41 <= b <= 0x5A else b if b in kept else 0x20 for b in range(256))
+
+
+PLAIN_LETTERS = _plain_letters()
+
+
+def plain_words(text: str | None) -> list[bytes]:
+    """Runs of letters, digits and non-ASCII characters as UTF-8; only A-Z are lower-cased. Null has none."""
+    return text.encode().translate(PLAIN_LETTERS).split() if text else []

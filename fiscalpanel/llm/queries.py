@@ -12,10 +12,13 @@ from fiscalpanel.llm import (
     byte_tokens,
     coded_ids,
     compression_quality,
+    importance_resampling,
     near_duplicates,
     packing,
     quality_rules,
+    ranked_search,
     repeated_passages,
+    repeated_words,
     secret_scan,
     url_templates,
 )
@@ -108,3 +111,21 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur elsewhere."""
     return repeated_passages.removal_digests(_documents(spark, data_dir))
+
+
+def repeated_words_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without runs of 20 words that occur earlier, as counts and a digest."""
+    kept = repeated_words.without_repeats(_documents(spark, data_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight, score and rank of every document in a draw of those that read like the benchmark."""
+    docs, target = _documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    drawn = importance_resampling.draw(importance_resampling.weigh(docs, importance_resampling.fit(docs, target)))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def documents_ranked_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark text best."""
+    return ranked_search.search(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
