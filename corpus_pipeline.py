@@ -31,9 +31,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return near_duplicates.keep_first(docs)
 
 
+#: Bytes of a passage that may not occur twice; 50 words of prose take more.
+PASSAGE = 240
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that occur elsewhere in the corpus out of the texts."""
-    return _recounted(repeated_passages.without_repeats(docs))
+    return _recounted(repeated_passages.without_repeats(docs, PASSAGE))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
