@@ -15,7 +15,8 @@ only needs its earliest leaf.
 Most suffixes share no long beginning with any other and never travel. A window
 is filed under its anchor, the ``GRAM`` words in it with the smallest hash, and
 neighbours with one anchor form a stretch. Only stretches whose anchor occurs
-elsewhere too enter the trees, and of equal stretches only the earliest.
+elsewhere too enter the trees, and of equal stretches only the earliest. There,
+an edge stands for ``LABEL`` words and is labelled with their joint hash.
 
 Null and empty texts have no words. Repeated rows are copies: the one with the
 smallest id stays. Words are compared by 64-bit hashes. Rows must differ in
@@ -29,6 +30,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +40,8 @@ from fiscalpanel.llm.common import shuffle_tasks, whole_texts, written
 WINDOW = 20
 #: Words of an anchor.
 GRAM = 5
+#: Words of an edge in a tree.
+LABEL = 4
 #: Suffixes of one subtree, at most.
 SUBTREE = 100_000
 #: Words that are searched at once, and bytes of a text that are split into words at once.
@@ -78,6 +82,15 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - size)], values[width - size :])
 
 
+def _joint_hashes(codes: np.ndarray, size: int) -> np.ndarray:
+    """One hash for the ``size`` words from each position on."""
+    hashes = np.zeros(max(len(codes) - size + 1, 0), dtype=np.uint64)
+    for k in range(size):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + codes[k : len(hashes) + k]
+    hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return hashes ^ (hashes >> np.uint64(29))
+
+
 def stretches_of(codes: np.ndarray, owner: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """``anchor``, ``first``, ``last`` and ``folded`` of the stretches in joined texts.
 
@@ -85,11 +98,7 @@ def stretches_of(codes: np.ndarray, owner: np.ndarray, window: int) -> tuple[np.
     """
     gram = min(GRAM, window)
     width = window - gram + 1
-    hashes = np.zeros(len(codes) - gram + 1, dtype=np.uint64)
-    for k in range(gram):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + codes[k : len(codes) - gram + 1 + k]
-    hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    hashes ^= hashes >> np.uint64(29)
+    hashes = _joint_hashes(codes, gram)
     lowest = _sliding_minimum(hashes, width)
 
     inside = owner[: len(lowest)] == owner[window - 1 :]
@@ -152,87 +161,91 @@ def _bytes(texts: DataFrame, *more: str) -> DataFrame:
 
 
 def suffixes(texts: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
-    """The suffixes that start in the stretches of ``wanted``, with the hashes of their first ``window`` words."""
+    """The suffixes that start in the stretches of ``wanted``, with the labels of their first ``window`` words.
+
+    The last label of a window that ``LABEL`` doesn't divide overlaps the one before.
+    """
+    size = min(LABEL, window)
+    steps = np.array([*range(0, window - size, size), window - size])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = Codes()
         for batch in batches:
             for doc_id, text, runs in zip(*(batch[k] for k in ("doc_id", "bytes", "runs")), strict=True):
-                # Big-endian, so that bytes sort as numbers do.
-                words = np.append(codes.of_text(text.as_py()), np.uint64(0)).astype(">u8")
+                labels = _joint_hashes(codes.of_text(text.as_py()), size)
                 for run in runs.as_py():
                     for low in range(run["first"], run["last"] + 1, SUBTREE):
                         starts = np.arange(low, min(low + SUBTREE, run["last"] + 1), dtype=np.int32)
-                        rows = np.lib.stride_tricks.sliding_window_view(words, window)[starts]
-                        ends = np.arange(0, rows.nbytes + 1, 8 * window, dtype=np.int32)
+                        rows = labels[starts[:, None] + steps]
+                        ends = np.arange(0, rows.nbytes + 1, 8 * len(steps), dtype=np.int32)
                         data = pa.Array.from_buffers(
                             pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(rows.tobytes())]
                         )
                         ids = pa.array(np.full(len(starts), doc_id.as_py(), np.int64))
-                        yield pa.RecordBatch.from_arrays([ids, pa.array(starts), data], ["doc_id", "start", "words"])
+                        yield pa.RecordBatch.from_arrays([ids, pa.array(starts), data], ["doc_id", "start", "labels"])
 
     runs = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    return _bytes(texts.join(runs, "doc_id"), "runs").mapInArrow(run, "doc_id long, start int, words binary")
+    return _bytes(texts.join(runs, "doc_id"), "runs").mapInArrow(run, "doc_id long, start int, labels binary")
 
 
-def later_leaves(words: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Which suffixes hang below an inner node as deep as ``words`` is wide, and are not its earliest.
+def later_leaves(labels: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which suffixes hang below an inner node as deep as ``labels`` is wide, and are not its earliest.
 
-    The subtree is read off its leaves in order: neighbours that share ``k`` words meet in a node of depth ``k``.
+    The subtree is read off its leaves in order: neighbours that share ``k`` labels meet in a node of depth ``k``.
     """
-    order = np.lexsort((starts, doc_ids, *words.T[::-1]))
-    ranked = words[order]
+    order = np.lexsort((starts, doc_ids, *labels.T[::-1]))
+    ranked = labels[order]
     shared = np.cumprod(ranked[1:] == ranked[:-1], axis=1).sum(axis=1)
-    return order[1:][shared >= words.shape[1]]
+    return order[1:][shared == labels.shape[1]]
 
 
-def _subtrees(grouped: DataFrame, window: int) -> DataFrame:
+def _subtrees(grouped: DataFrame) -> DataFrame:
     """``doc_id`` and ``start`` of repeats among suffixes with their ``group``."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
-
-        def judged() -> pa.RecordBatch:
-            rows = pa.Table.from_batches(waiting).combine_chunks()
-            words = np.frombuffer(b"".join(rows["words"].to_pylist()), np.uint64).reshape(-1, window)
-            later = later_leaves(words, rows["doc_id"].to_numpy(), rows["start"].to_numpy())
-            return rows.select(["doc_id", "start"]).take(pa.array(later)).combine_chunks().to_batches()
+    def judged(waiting: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        rows = pa.Table.from_batches(waiting).combine_chunks()
+        labels = np.frombuffer(b"".join(rows["labels"].to_pylist()), np.uint64).reshape(len(rows), -1)
+        later = later_leaves(labels, rows["doc_id"].to_numpy(), rows["start"].to_numpy())
+        return rows.select(["doc_id", "start"]).take(pa.array(later)).to_batches()
 
-        size = 0
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
         for batch in batches:
-            groups = np.array(batch["group"].to_pylist(), dtype=object)
-            cuts = [0, *(np.flatnonzero(groups[1:] != groups[:-1]) + 1).tolist(), len(batch)]
-            for a, b in zip(cuts, cuts[1:], strict=False):
-                if size > SUBTREE and waiting[-1]["group"][-1].as_py() != groups[a]:
-                    yield from judged()
-                    waiting, size = [], 0
-                waiting.append(batch.slice(a, b - a))
-                size += b - a
+            if size > SUBTREE:
+                # The last group may go on in this batch; all groups before it are complete.
+                rows = pa.Table.from_batches([*waiting, batch]).combine_chunks().to_batches()[0]
+                last = rows["group"][-1]
+                cut = pc.index(rows["group"], last).as_py()
+                if cut:
+                    yield from judged([rows.slice(0, cut)])
+                waiting, size = [rows.slice(cut)], len(rows) - cut
+            else:
+                waiting.append(batch)
+                size += len(batch)
         if size:
-            yield from judged()
+            yield from judged(waiting)
 
     together = grouped.repartition(shuffle_tasks(grouped.sparkSession), "group").sortWithinPartitions("group")
-    return together.mapInArrow(run, "doc_id long, start int")
+    return together.select("doc_id", "start", "labels", "group").mapInArrow(run, "doc_id long, start int")
 
 
-def repeats(found: DataFrame, window: int) -> DataFrame:
-    """``doc_id`` and ``start`` of all suffixes whose first ``window`` words start an earlier one of ``found`` too."""
+def repeats(found: DataFrame, depth: int) -> DataFrame:
+    """``doc_id`` and ``start`` of suffixes that share all ``depth`` labels with an earlier one of ``found``."""
     parts, length = [], 1
-    while length < window:
-        prefix = F.substring("words", 1, 8 * length)
-        named = found.withColumn("group", prefix)
+    while length < depth:
+        named = found.withColumn("group", F.substring("labels", 1, 8 * length))
         # At most one in SUBTREE suffixes names such a prefix, so this table stays small.
         frequent = written(named.groupBy("group").count().filter(F.col("count") > SUBTREE).select("group"), "prefixes")
         if frequent.isEmpty():
-            return reduce(DataFrame.union, [*parts, _subtrees(named, window)])
-        parts.append(_subtrees(named.join(frequent, "group", "left_anti"), window))
+            return reduce(DataFrame.union, [*parts, _subtrees(named)])
+        parts.append(_subtrees(named.join(frequent, "group", "left_anti")))
         found = named.join(frequent, "group", "left_semi").drop("group")
         length *= 2
     at = F.struct("doc_id", "start")
-    sizes = found.groupBy("words").agg(F.count("*").alias("n"), F.min(at).alias("earliest"))
+    sizes = found.groupBy("labels").agg(F.count("*").alias("n"), F.min(at).alias("earliest"))
     nodes = written(sizes.filter(F.col("n") > SUBTREE).drop("n"), "nodes")
-    parts.append(_subtrees(found.join(nodes, "words", "left_anti").withColumn("group", F.col("words")), window))
-    parts.append(found.join(nodes, "words").filter(at != F.col("earliest")).select("doc_id", "start"))
+    parts.append(_subtrees(found.join(nodes, "labels", "left_anti").withColumn("group", F.col("labels"))))
+    parts.append(found.join(nodes, "labels").filter(at != F.col("earliest")).select("doc_id", "start"))
     return reduce(DataFrame.union, parts)
 
 
@@ -245,7 +258,7 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     different = written(different, "different-stretches")
     anchors = different.groupBy("anchor").agg(F.count("*").alias("n"), F.max("folded").alias("folded"))
     wanted = different.join(anchors.filter("n > 1 or folded"), "anchor", "left_semi").select("at.*")
-    leaves = repeats(written(suffixes(texts, wanted, window), "suffixes"), window)
+    leaves = written(repeats(written(suffixes(texts, wanted, window), "suffixes"), -(-window // LABEL)), "leaves")
 
     copied = different.filter("copies > 1").select(*keys, "copies", F.struct("at.doc_id", "at.first").alias("earliest"))
     often = F.col("copies") > FREQUENT * found.count()
@@ -253,7 +266,7 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     copies = found.join(frequent, keys).union(found.join(frequent, keys, "left_anti").join(copied.filter(~often), keys))
     later = copies.filter(F.struct("doc_id", "first") != F.col("earliest")).select("doc_id", "first", "last")
     starts = later.union(leaves.select("doc_id", "start", "start"))
-    return starts.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    return written(starts.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs")), "repeats")
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
