@@ -168,21 +168,27 @@ def suffixes(texts: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
     size = min(LABEL, window)
     steps = np.array([*range(0, window - size, size), window - size])
 
+    def rows(ids: list[int], starts: list[np.ndarray], labels: list[np.ndarray]) -> pa.RecordBatch:
+        held = np.repeat(np.array(ids, np.int64), [len(s) for s in starts])
+        ends = np.arange(0, 8 * len(steps) * len(held) + 1, 8 * len(steps), dtype=np.int32)
+        data = pa.Array.from_buffers(pa.binary(), len(held), [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate(labels))])
+        return pa.RecordBatch.from_arrays([pa.array(held), pa.array(np.concatenate(starts)), data], ["doc_id", "start", "labels"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = Codes()
+        codes, found, waiting = Codes(), [], 0
         for batch in batches:
             for doc_id, text, runs in zip(*(batch[k] for k in ("doc_id", "bytes", "runs")), strict=True):
-                labels = _joint_hashes(codes.of_text(text.as_py()), size)
-                for run in runs.as_py():
-                    for low in range(run["first"], run["last"] + 1, SUBTREE):
-                        starts = np.arange(low, min(low + SUBTREE, run["last"] + 1), dtype=np.int32)
-                        rows = labels[starts[:, None] + steps]
-                        ends = np.arange(0, rows.nbytes + 1, 8 * len(steps), dtype=np.int32)
-                        data = pa.Array.from_buffers(
-                            pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(rows.tobytes())]
-                        )
-                        ids = pa.array(np.full(len(starts), doc_id.as_py(), np.int64))
-                        yield pa.RecordBatch.from_arrays([ids, pa.array(starts), data], ["doc_id", "start", "labels"])
+                hashes = _joint_hashes(codes.of_text(text.as_py()), size)
+                wanted_here = np.concatenate([np.arange(r["first"], r["last"] + 1, dtype=np.int32) for r in runs.as_py()])
+                for low in range(0, len(wanted_here), SUBTREE):
+                    starts = wanted_here[low : low + SUBTREE]
+                    found.append((doc_id.as_py(), starts, hashes[starts[:, None] + steps]))
+                    waiting += len(starts)
+                    if waiting >= SUBTREE:
+                        yield rows(*zip(*found, strict=True))
+                        found, waiting = [], 0
+        if found:
+            yield rows(*zip(*found, strict=True))
 
     runs = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     return _bytes(texts.join(runs, "doc_id"), "runs").mapInArrow(run, "doc_id long, start int, labels binary")
