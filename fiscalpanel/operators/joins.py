@@ -25,6 +25,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def within_span(facts: DataFrame, periods: DataFrame, *dates: str) -> DataFrame:
+    """``facts`` from the first to the last of the given dates of a small table, as a filter that reaches the scan."""
+    first, last = periods.agg(F.min(F.least(*dates)), F.max(F.greatest(*dates))).first()
+    return facts.filter(F.lit(False) if first is None else F.col("date").between(F.lit(first), F.lit(last)))
+
+
 def window_days(windows: DataFrame, keys: list[str]) -> DataFrame:
     """One row per window and day covered by its original or adjusted range.
 

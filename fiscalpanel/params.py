@@ -32,6 +32,11 @@ class RunParams:
     resume_from: str = "qc/08_covered_parents.sql"
     # Load time (UTC) at which a past run read its deliveries.
     load_time: dt.datetime = dt.datetime(2025, 1, 9, 0, 0, 0, tzinfo=dt.UTC)
+    # Period totals are brought up to date with deliveries loaded until the
+    # second time (UTC). The first, if set, is where they start anew; without
+    # it, the refresh goes on from the last one.
+    refresh_from: dt.datetime | None = dt.datetime(2025, 1, 6, 0, 0, 0, tzinfo=dt.UTC)
+    refresh_to: dt.datetime = dt.datetime(2025, 1, 10, 0, 0, 0, tzinfo=dt.UTC)
     # Fridays of a calendar backfill, both ends included.
     backfill_first: dt.date = dt.date(2024, 1, 5)
     backfill_last: dt.date = dt.date(2025, 1, 10)
@@ -53,6 +58,8 @@ class RunParams:
 
 def _parse(name: str, raw: str, default: object) -> object:
     if isinstance(default, dt.datetime):
+        if name == "refresh_from" and not raw.strip():
+            return None
         v = dt.datetime.fromisoformat(raw)
         return v if v.tzinfo else v.replace(tzinfo=dt.UTC)
     if isinstance(default, dt.date):

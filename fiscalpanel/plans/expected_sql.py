@@ -563,6 +563,49 @@ SELECT *, CASE WHEN prior_amount > 0 THEN CAST(current_amount AS DOUBLE) / CAST(
 FROM amt"""
 )
 
+REFRESH_PERIOD_SALES_SQL = (
+    _with(*CALENDAR_CTES)
+    + """, m AS (
+  SELECT replace(o.parent_merchant, '_adjusted', '') AS parent_merchant, replace(o.merchant, '_adjusted', '') AS merchant,
+         d.date, d.cs_amount_all, d.loaded_at > TIMESTAMPTZ '$refresh_from' AS is_new
+  FROM machine_data_daily d JOIN excel_options o USING (tab) WHERE d.loaded_at <= TIMESTAMPTZ '$refresh_to')
+SELECT c.parent_merchant, m.merchant, c.label, count(*) FILTER (WHERE is_new) AS new_rows,
+       SUM(cs_amount_all) FILTER (WHERE NOT is_new) AS amount_before, SUM(cs_amount_all) AS amount_after
+FROM (SELECT DISTINCT parent_merchant, label, begin_date, end_date FROM calendar) c
+JOIN m ON m.parent_merchant = c.parent_merchant AND m.date BETWEEN c.begin_date AND c.end_date
+GROUP BY ALL HAVING new_rows > 0"""
+)
+
+TO_DATE_GROWTH_CONVERGENCE_SQL = (
+    _with(*CALENDAR_CTES)
+    + """, d AS (
+  SELECT replace(o.parent_merchant, '_adjusted', '') AS parent_merchant, d.date, SUM(d.cs_amount_all) AS cs
+  FROM machine_data_daily d JOIN excel_options o USING (tab)
+  WHERE replace(o.merchant, '_adjusted', '') = 'all' GROUP BY ALL),
+span AS (SELECT parent_merchant, min(date) AS first_day, max(date) AS last_day FROM d GROUP BY 1),
+pairs AS (
+  SELECT c.parent_merchant, c.label, c.begin_date AS cb, c.end_date AS ce, c.days, p.begin_date AS pb, p.end_date AS pe
+  FROM calendar c JOIN calendar p ON p.parent_merchant = c.parent_merchant
+   AND p.label = left(c.label, 2) || (CAST(right(c.label, 4) AS INTEGER) - 1)
+  JOIN span s ON s.parent_merchant = c.parent_merchant AND s.first_day <= least(c.begin_date, p.begin_date)
+   AND s.last_day >= greatest(c.end_date, p.end_date)
+  WHERE c.label NOT LIKE 'Prelim%'),
+weeks AS (SELECT *, unnest(generate_series(1, days // 7)) AS week FROM pairs),
+sums AS (
+  SELECT w.parent_merchant, w.label, w.week,
+         SUM(d.cs) FILTER (WHERE d.date BETWEEN cb AND cb + CAST(7 * week - 1 AS INTEGER)) AS c1,
+         SUM(d.cs) FILTER (WHERE d.date BETWEEN pb AND pb + CAST(7 * week - 1 AS INTEGER)) AS p1,
+         SUM(d.cs) FILTER (WHERE d.date BETWEEN cb AND ce) AS c2, SUM(d.cs) FILTER (WHERE d.date BETWEEN pb AND pe) AS p2
+  FROM weeks w LEFT JOIN d ON d.parent_merchant = w.parent_merchant AND d.date BETWEEN pb AND greatest(ce, pb + 400)
+  GROUP BY ALL),
+growths AS (
+  SELECT parent_merchant, label, week,
+         CASE WHEN p1 > 0 THEN CAST(c1 AS DOUBLE) / CAST(p1 AS DOUBLE) - 1 END AS to_date_growth,
+         CASE WHEN p2 > 0 THEN CAST(c2 AS DOUBLE) / CAST(p2 AS DOUBLE) - 1 END AS final_growth
+  FROM sums)
+SELECT *, to_date_growth - final_growth AS gap FROM growths"""
+)
+
 # -- quality ------------------------------------------------------------------
 
 DUPLICATE_DELIVERIES_SQL = """
@@ -670,6 +713,8 @@ def render(sql: str, params: RunParams | None = None) -> str:
         "panel_ids": ", ".join(str(i) for i in p.panel_cobrands),
         "suppressed_label": p.suppressed_label,
         "named_parents": ", ".join("'" + n.replace("'", "''") + "'" for n in p.named_parents),
+        "refresh_from": p.refresh_from.astimezone(dt.UTC).strftime("%Y-%m-%d %H:%M:%S+00") if p.refresh_from else "",
+        "refresh_to": p.refresh_to.astimezone(dt.UTC).strftime("%Y-%m-%d %H:%M:%S+00"),
         "load_time": p.load_time.astimezone(dt.UTC).strftime("%Y-%m-%d %H:%M:%S+00"),
     }
     return Template(sql).safe_substitute(values)

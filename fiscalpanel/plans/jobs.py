@@ -7,8 +7,10 @@ publish tables or files write under the run's output folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from fiscalpanel.functions.labels import (
     is_valid_label,
     shift_label,
 )
-from fiscalpanel.operators import approx, fiscal, quality
+from fiscalpanel.operators import approx, backtest, convergence, coverage, fiscal, growth_model, quality, refresh
 from fiscalpanel.operators import calendar_roll as roll
 from fiscalpanel.operators import extra_week as ew
 from fiscalpanel.operators.calendar_checks import calendar_validation as _calendar_validation
@@ -33,8 +35,9 @@ from fiscalpanel.plans.panel_sales import RUN_OUTPUTS, AdjustedPanelSales
 from fiscalpanel.plans.weekly_calendar import calendar_roll_backfill as _backfill
 from fiscalpanel.plans.weekly_calendar import calendar_weekly_changes as _calendar_weekly_changes
 from fiscalpanel.plans.weekly_calendar import weekly_calendar_roll as _weekly_roll
-from fiscalpanel.sources.calendar_file import read_lines
-from fiscalpanel.sources.sql_batch import run_sql_batch
+from fiscalpanel.sources.calendar_file import read_delivered_schedule, read_lines
+from fiscalpanel.sources.catalog import named_table
+from fiscalpanel.sources.sql_batch import run_sql_batch, scripts_from_folder
 from fiscalpanel.sources.store import TableStore
 from fiscalpanel.sources.tables import Inputs
 from fiscalpanel.streaming.sales_ingest import current_totals, start_ingest, table_stream
@@ -42,12 +45,12 @@ from fiscalpanel.streaming.sales_ingest import current_totals, start_ingest, tab
 log = logging.getLogger(__name__)
 
 
-def _setup(spark: SparkSession, data_dir: str) -> tuple[Inputs, RunParams]:
+def _setup(spark: SparkSession, data_dir: str | None) -> tuple[Inputs, RunParams]:
     return Inputs(spark, data_dir), RunParams.from_conf(spark)
 
 
 def _store(spark: SparkSession, params: RunParams) -> TableStore:
-    return TableStore(spark, f"{output_root(spark, params)}/tables")
+    return TableStore(spark, f"{output_root(spark, params)}/tables", named=True)
 
 
 def _publish(spark: SparkSession, params: RunParams, df: DataFrame, name: str, sort_by=None) -> DataFrame:
@@ -116,6 +119,16 @@ def weekly_calendar_roll(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar
 
 
+def load_delivered_calendar(spark: SparkSession, path: str) -> DataFrame:
+    """Friday's load: read the delivered schedule file at ``path``, roll it and
+    publish it as catalog table ``parent_merchant_calendar``, which is returned."""
+    p = RunParams.from_conf(spark)
+    calendar = roll.roll_calendar(read_delivered_schedule(spark, path), p.as_of)
+    names = {"begin_date": "period_begin_date", "end_date": "period_end_date"}
+    _publish(spark, p, calendar.withColumnsRenamed(names), "parent_merchant_calendar")
+    return named_table(spark, "parent_merchant_calendar")
+
+
 def calendar_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the published weekly calendar file, in file order."""
     inputs, p = _setup(spark, data_dir)
@@ -489,6 +502,35 @@ def point_in_time_period_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return fiscal.point_in_time_period_sales(run.staged, run.windows_of("extra_week"), p.load_time)
 
 
+def refresh_period_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the period totals up to date from new deliveries; return those that moved.
+
+    The totals are published before the table that remembers what was counted,
+    so a refresh that stops part-way is simply repeated.
+    """
+    i, p = _setup(spark, data_dir)
+    store = _store(spark, p)
+    calendar = roll.roll_calendar(i.schedule, p.as_of).checkpoint(eager=True)
+
+    def refreshed(upto: dt.datetime, anew: bool) -> DataFrame:
+        kept = None if anew or store.current_path("delivered_so_far") is None else store.read("delivered_so_far")
+        after = None if kept is None else refresh.loaded_up_to(kept)
+        new = refresh.new_deliveries(i.sales, after, upto).checkpoint(eager=True)
+        totals = store.publish(refresh.period_totals(kept, new, i.options, calendar), "period_sales_totals")
+        store.publish(refresh.add_deliveries(kept, new, max(upto, after or upto)), "delivered_so_far")
+        return totals.filter("new_rows > 0")
+
+    if p.refresh_from is not None:
+        refreshed(p.refresh_from, anew=True)
+    return refreshed(p.refresh_to, anew=False)
+
+
+def to_date_growth_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarter-to-date growth after each week against the whole quarter's."""
+    i, p = _setup(spark, data_dir)
+    return convergence.to_date_growth_convergence(i.sales, i.options, roll.roll_calendar(i.schedule, p.as_of))
+
+
 # -- SQL batch and streaming --------------------------------------------------
 
 
@@ -498,7 +540,18 @@ def _batch(spark: SparkSession, data_dir: str, resume: bool) -> DataFrame:
     result = run_sql_batch(spark, inputs.scripts, p.sql_exclusions, p.resume_from if resume else None)
     if result.failed_script:
         log.error("SQL batch stopped at %s: %s", result.failed_script, result.error)
-    return result.completed
+    return result.completed.drop("result_rows")
+
+
+def run_sql_folder(spark: SparkSession, folder: str, exclusions: Sequence[str] | None = None) -> DataFrame:
+    """Run the ``.sql`` files of a folder against the named tables and keep what
+    each returns as a table ``sql_<script>``; return their row counts."""
+    p = RunParams.from_conf(spark)
+    excluded = p.sql_exclusions if exclusions is None else exclusions
+    result = run_sql_batch(spark, scripts_from_folder(spark, folder), excluded, results=_store(spark, p))
+    if result.failed_script:
+        log.error("SQL batch stopped at %s: %s", result.failed_script, result.error)
+    return result.completed.drop("seconds")
 
 
 def run_sql_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -542,6 +595,63 @@ def sales_normalization_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, p, table, "sales_normalization")
 
 
+def product_coverage_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each data product's weekly list and the merged one, with changes, published as a table."""
+    i, p = _setup(spark, data_dir)
+    return _publish(spark, p, coverage.product_coverage_lists(i.coverage, p.as_of), "product_coverage_lists")
+
+
+def _backtest_quarters(i: Inputs, p: RunParams) -> DataFrame:
+    panel = _daily_panel_denominator(i.denom, p.panel_cobrands).checkpoint(eager=True)
+    calendar = roll.roll_calendar(i.schedule, p.as_of)
+    return backtest.backtest_quarters(i.sales, i.options, panel, calendar, i.results, i.covered, p.as_of)
+
+
+def kpi_backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well panel growth matched published results, per covered company and
+    measure; the quarters behind it are published as ``kpi_backtest_quarters``."""
+    i, p = _setup(spark, data_dir)
+    quarters = _publish(spark, p, _backtest_quarters(i, p), "kpi_backtest_quarters")
+    return _publish(spark, p, backtest.kpi_backtest_metrics(quarters), "kpi_backtest_metrics")
+
+
+def panel_sales_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published growth predicted from panel growth, for held-out and for
+    coming quarters of covered companies, published as a table."""
+    i, p = _setup(spark, data_dir)
+    panel = _daily_panel_denominator(i.denom, p.panel_cobrands).checkpoint(eager=True)
+    calendar = roll.roll_calendar(i.schedule, p.as_of)
+    predictions = growth_model.panel_sales_model(i.sales, i.options, panel, calendar, i.results, i.covered, p.as_of)
+    return _publish(spark, p, predictions, "panel_sales_model")
+
+
+def panel_sales_delivery(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
+    """The weekly sheet of every report line's growth, from the inputs' catalog
+    tables and published as one. A data folder gets its catalog names first."""
+    if data_dir is not None:
+        Inputs(spark, data_dir).register_tables()
+    i, p = _setup(spark, None)
+    run = AdjustedPanelSales(i, p, modes=["calendar_shift", "lapping"])
+    amounts = fiscal.quarter_to_date_amounts(i.sales, i.options, i.schedule, p.as_of).checkpoint(eager=True)
+    panel = _daily_panel_denominator(i.denom, p.panel_cobrands).checkpoint(eager=True)
+    sheet = fiscal.panel_sales_delivery(amounts, panel, run.calendar_shift_final("cs"), run.calendar_shift_final("index"))
+    written = _publish(spark, p, sheet, "panel_sales_delivery", sort_by=["order_id"])
+    run.release()
+    return written
+
+
+def weekly_coverage_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Wednesday run: publish coverage lists, backtest, the covered
+    companies' calendar and one sheet that sums them up."""
+    i, p = _setup(spark, data_dir)
+    product_coverage_lists(spark, data_dir)
+    metrics = kpi_backtest_metrics(spark, data_dir)
+    calendar = roll.roll_calendar(i.schedule, p.as_of).checkpoint(eager=True)
+    _publish(spark, p, roll.coverage_calendar(i.schedule, i.covered, p.as_of), "coverage_fiscal_calendar")
+    sheet = coverage.coverage_sheet(i.coverage, calendar, i.results, metrics, p.as_of)
+    return _publish(spark, p, sheet, "weekly_coverage")
+
+
 def extra_week_adjusted_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """cs year-over-year growth per report line for 53-week quarters, over the
     original and the adjusted windows, with the extra week's effect."""

@@ -1,8 +1,10 @@
 """The published weekly calendar file and the delivered schedule file.
 
-Both are pipe-separated text with a header. The published file is named by
-the run date, ``parent_merchant_time_period_YYYYMMDD.csv``, writes dates as
-M/D/YYYY without zero padding and a null series as an empty field.
+Both are pipe-separated text with a header and dates as M/D/YYYY without zero
+padding. The published file is named by the run date,
+``parent_merchant_time_period_YYYYMMDD.csv``, and writes a null series as an
+empty field. The delivered file quotes text that holds a pipe, a quote or a line
+break, doubles quotes inside, and writes empty text as ``""``.
 """
 
 from __future__ import annotations
@@ -30,15 +32,39 @@ FILE_OPTIONS = {
 }
 
 
+DELIVERY_OPTIONS = {
+    "sep": "|",
+    "header": "true",
+    "enforceSchema": "false",
+    "dateFormat": FILE_DATE_FORMAT,
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "lineSep": "\n",
+    # An empty field is null but a quoted one is not, so no text may stand for null.
+    "nullValue": "\x00",
+    "emptyValue": "",
+    "mode": "FAILFAST",
+}
+
+
 def calendar_file_name(as_of: dt.date) -> str:
     return f"parent_merchant_time_period_{as_of:%Y%m%d}.csv"
 
 
 def read_schedule(spark: SparkSession, path: str) -> DataFrame:
-    """Read a delivered pipe-separated schedule with the declared schema."""
+    """Read a published calendar file, or a schedule written the same way."""
     return spark.read.schema(SCHEDULE).options(**FILE_OPTIONS).csv(path)
 
 
+def read_delivered_schedule(spark: SparkSession, path: str) -> DataFrame:
+    """Read the delivered schedule file with the declared schema.
+
+    A file whose header or values don't fit the schema fails the read, so a broken delivery replaces nothing.
+    """
+    return spark.read.schema(SCHEDULE).options(**DELIVERY_OPTIONS).csv(path)
+
+
 def write_calendar(calendar: DataFrame, out_dir: str, as_of: dt.date) -> str:
     """Write the calendar as exactly one file named by ``as_of``; return its path.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     DecimalType,
     IntegerType,
@@ -61,6 +62,21 @@ BACKTEST_OPTIONS = _schema(("parent_merchant", StringType()))
 
 QUARTER_REPORTED = _schema(("parent_merchant", StringType()), ("quarter", StringType()))
 
+REPORTED_RESULTS = _schema(
+    ("parent_merchant", StringType()),
+    ("quarter", StringType()),
+    ("reported_date", DateType()),
+    ("reported_sales", AMOUNT),
+    ("reported_growth", AMOUNT),
+)
+
+COVERAGE_LISTS = _schema(
+    ("list_date", DateType()),
+    ("product", StringType()),
+    ("parent_merchant", StringType()),
+    ("active", BooleanType()),
+)
+
 SQL_SCRIPTS = _schema(("script_name", StringType()), ("sql_text", StringType()))
 
 SCHEMAS: dict[str, StructType] = {
@@ -70,6 +86,8 @@ SCHEMAS: dict[str, StructType] = {
     "daily_denom": DAILY_DENOM,
     "backtest_options": BACKTEST_OPTIONS,
     "quarter_reported": QUARTER_REPORTED,
+    "reported_results": REPORTED_RESULTS,
+    "coverage_lists": COVERAGE_LISTS,
     "sql_scripts": SQL_SCRIPTS,
 }
 

@@ -1,6 +1,6 @@
 """Publishing output tables so that readers only ever see complete versions.
 
-Every write goes to a fresh folder ``<root>/<table>/version=<id>``; Spark's
+Every write goes to a fresh folder ``<root>/<table>/_versions/<id>``; Spark's
 commit protocol moves the task files in and drops a ``_SUCCESS`` marker when
 the job is done. A table's current content is its newest version that has
 the marker. A run that stops part-way therefore leaves at most an
@@ -8,6 +8,11 @@ incomplete, invisible folder, and a rerun simply publishes newer versions:
 outputs are replaced, never appended to, and no reader can pick up a
 half-written table. Old versions are left for the retention policy of the
 storage; nothing here deletes data it did not write in the same call.
+
+A store with ``named=True`` also points the catalog table of the same name at
+each new version. That is the way to read a table from outside: Spark skips
+folders like ``_versions``, so a plain read of ``<root>/<table>`` fails instead
+of returning the rows of several runs.
 """
 
 from __future__ import annotations
@@ -17,11 +22,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fiscalpanel.sources import fs
+from fiscalpanel.sources.catalog import point_table
 
 SUCCESS_MARKER = "_SUCCESS"
-VERSION_PREFIX = "version="
+VERSIONS = "_versions"
 
 
 def new_version_id() -> str:
@@ -33,8 +40,9 @@ def new_version_id() -> str:
 class TableStore:
     """Versioned Parquet tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, named: bool = False):
         self.spark = spark
+        self.named = named
         self.root = root.rstrip("/")
 
     def table_dir(self, name: str) -> str:
@@ -46,20 +54,27 @@ class TableStore:
         ``sort_by`` writes the rows range-partitioned and sorted, so the files
         of the version are in that order.
         """
-        path = f"{self.table_dir(name)}/{VERSION_PREFIX}{new_version_id()}"
+        path = self.new_path(name)
         out = df.orderBy(*sort_by) if sort_by else df
         out.write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return self.adopt(name, path, df.schema)
+
+    def new_path(self, name: str) -> str:
+        """Folder for a next version of table ``name``, to be written there and adopted."""
+        return f"{self.table_dir(name)}/{VERSIONS}/{new_version_id()}"
+
+    def adopt(self, name: str, path: str, schema: StructType | None = None) -> DataFrame:
+        """Read back a complete version in ``path`` and point the table's name at it."""
+        written = self.spark.read.schema(schema).parquet(path) if schema else self.spark.read.parquet(path)
+        if self.named:
+            point_table(self.spark, name, path, written.schema)
+        return written
 
     def versions(self, name: str) -> list[str]:
         """Complete versions of a table, oldest first."""
-        out = []
-        for d in sorted(fs.list_dirs(self.spark, self.table_dir(name))):
-            if d.startswith(VERSION_PREFIX) and fs.exists(
-                self.spark, f"{self.table_dir(name)}/{d}/{SUCCESS_MARKER}"
-            ):
-                out.append(f"{self.table_dir(name)}/{d}")
-        return out
+        folder = f"{self.table_dir(name)}/{VERSIONS}"
+        found = [f"{folder}/{d}" for d in sorted(fs.list_dirs(self.spark, folder))]
+        return [path for path in found if fs.exists(self.spark, f"{path}/{SUCCESS_MARKER}")]
 
     def current_path(self, name: str) -> str | None:
         v = self.versions(name)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fiscalpanel.sources.catalog import named_table, point_table
 from fiscalpanel.sources.schemas import SCHEMAS
 
 
@@ -13,12 +15,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``<data_dir>/<name>.parquet`` with the declared schema.
+def read_table(spark: SparkSession, data_dir: str | None, name: str) -> DataFrame:
+    """Scan ``<data_dir>/<name>.parquet`` with the declared schema, or the catalog table ``name`` without a folder.
 
     Reading with a schema skips inference; Catalyst still prunes columns and
     pushes filters into the Parquet scan.
     """
+    if data_dir is None:
+        return named_table(spark, name).select(*(F.col(f.name).cast(f.dataType) for f in SCHEMAS[name]))
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -27,7 +31,7 @@ class Inputs:
     """The input tables of one run, as lazy scans."""
 
     spark: SparkSession
-    data_dir: str
+    data_dir: str | None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -60,6 +64,19 @@ class Inputs:
     def scripts(self) -> DataFrame:
         return self.table("sql_scripts")
 
+    @property
+    def results(self) -> DataFrame:
+        return self.table("reported_results")
+
+    @property
+    def coverage(self) -> DataFrame:
+        return self.table("coverage_lists")
+
+    def register_tables(self) -> None:
+        """Give the tables of the data folder their catalog names."""
+        for name, schema in SCHEMAS.items():
+            point_table(self.spark, name, table_path(self.data_dir, name), schema)
+
     def register_views(self, names: list[str] | None = None) -> None:
         """Expose the inputs to SQL under their own names."""
         for name in names or [n for n in SCHEMAS if n != "sql_scripts"]:

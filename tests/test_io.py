@@ -44,7 +44,7 @@ def test_store_only_shows_complete_versions(spark):
     store = TableStore(spark, root)
     store.publish(spark.range(3).toDF("x"), "t")
     # a stopped write leaves a version folder without its success marker
-    os.makedirs(os.path.join(root, "t", "version=99999999T999999999999-dead"))
+    os.makedirs(os.path.join(root, "t", "_versions", "99999999T999999999999-dead"))
     assert store.read("t").count() == 3
     store.publish(spark.range(5).toDF("x"), "t")
     assert store.read("t").count() == 5
