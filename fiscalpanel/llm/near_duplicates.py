@@ -309,5 +309,5 @@ def classes(docs: DataFrame) -> DataFrame:
 
 def keep_first(docs: DataFrame) -> DataFrame:
     """The documents without those that are near-duplicates of one with a smaller ``doc_id``."""
-    others = classes(docs).filter("doc_id > class_id").select(F.col("doc_id").alias("_other")).distinct()
-    return docs.join(others, docs["doc_id"] == F.col("_other"), "left_anti")
+    others = classes(docs).filter("doc_id > class_id").select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)

@@ -21,8 +21,8 @@ def test_near_duplicates_form_classes(spark):
     assert found[n + 3] == n + 3 and found[n + 4] == n + 4
     assert found[n + 5] == found[n + 6] == found[n + 7] == n + 5
     assert found[0] == found[1] == 0 and found[7] == found[8] == 7
-    kept = near_duplicates.keep_first(documents(spark, texts))
-    assert kept.columns == ["doc_id", "text", "bands", "row", "n_chars"]
+    kept = near_duplicates.keep_first(documents(spark, texts).selectExpr("*", "1 AS _other"))
+    assert kept.columns == ["doc_id", "text", "bands", "row", "n_chars", "_other"]
     assert {r["doc_id"] for r in kept.collect()} == set(found.values())
     assert near_duplicates.classes(documents(spark, texts).filter("doc_id < 0")).count() == 0
 
