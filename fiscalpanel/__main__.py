@@ -4,7 +4,7 @@
         fiscalpanel/__main__.py adjusted_panel_sales_run hdfs:///data/panel
 
 or ``python -m fiscalpanel JOB DATA_DIR`` with PySpark installed. ``--set name=value`` sets a run
-parameter (``spark.fiscalpanel.<name>``); ``--publish`` writes the job's
+parameter (``spark.fiscalpanel.<name>``), and ``as_of`` must be set in one of these ways; ``--publish`` writes the job's
 result as a versioned table named after the job; otherwise its row count is
 printed.
 """
@@ -42,6 +42,8 @@ def main(argv: list[str] | None = None) -> int:
     for item in args.set:
         name, _, value = item.partition("=")
         spark.conf.set(CONF_PREFIX + name.strip(), value.strip())
+    if spark.conf.get(CONF_PREFIX + "as_of", None) is None:
+        parser.error("set the run's date, for example --set as_of=2025-01-17")
     result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.publish:
         params = RunParams.from_conf(spark)
