@@ -40,6 +40,9 @@ class RunParams:
     # Fridays of a calendar backfill, both ends included.
     backfill_first: dt.date = dt.date(2024, 1, 5)
     backfill_last: dt.date = dt.date(2025, 1, 10)
+    # Fridays whose deliveries are replayed, both ends included.
+    replay_first: dt.date = dt.date(2021, 1, 8)
+    replay_last: dt.date = dt.date(2025, 1, 10)
     # Where published tables and files go; unset means a folder under the
     # session's shared checkpoint folder.
     output_dir: str | None = None

@@ -576,6 +576,13 @@ JOIN m ON m.parent_merchant = c.parent_merchant AND m.date BETWEEN c.begin_date
 GROUP BY ALL HAVING new_rows > 0"""
 )
 
+MONTHLY_SALES_HISTORY_SQL = """
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS row_count,
+       count(*) FILTER (WHERE loaded_at > TIMESTAMPTZ '$refresh_from') AS new_rows,
+       SUM(cs_amount_all) AS cs_amount, SUM(index_blended_amount_all) AS index_amount
+FROM machine_data_daily WHERE tab IN (SELECT tab FROM excel_options) AND loaded_at <= TIMESTAMPTZ '$refresh_to'
+GROUP BY 1"""
+
 TO_DATE_GROWTH_CONVERGENCE_SQL = (
     _with(*CALENDAR_CTES)
     + """, d AS (

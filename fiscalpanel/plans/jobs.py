@@ -22,7 +22,7 @@ from fiscalpanel.functions.labels import (
     is_valid_label,
     shift_label,
 )
-from fiscalpanel.operators import approx, backtest, convergence, coverage, fiscal, growth_model, quality, refresh
+from fiscalpanel.operators import approx, backtest, convergence, coverage, fiscal, growth_model, quality, refresh, replay
 from fiscalpanel.operators import calendar_roll as roll
 from fiscalpanel.operators import extra_week as ew
 from fiscalpanel.operators.calendar_checks import calendar_validation as _calendar_validation
@@ -31,6 +31,7 @@ from fiscalpanel.operators.denominators import daily_panel_denominator as _daily
 from fiscalpanel.operators.denominators import sales_normalization_table as _sales_normalization_table
 from fiscalpanel.operators.sales import report_line_map as _report_line_map
 from fiscalpanel.params import RunParams, output_root
+from fiscalpanel.plans import monthly_sales
 from fiscalpanel.plans.panel_sales import RUN_OUTPUTS, AdjustedPanelSales
 from fiscalpanel.plans.weekly_calendar import calendar_roll_backfill as _backfill
 from fiscalpanel.plans.weekly_calendar import calendar_weekly_changes as _calendar_weekly_changes
@@ -531,6 +532,25 @@ def to_date_growth_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return convergence.to_date_growth_convergence(i.sales, i.options, roll.roll_calendar(i.schedule, p.as_of))
 
 
+def growth_as_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past Friday's quarter-to-date growth as delivered, next to what is known now."""
+    i, p = _setup(spark, data_dir)
+    calendars = _backfill(i.schedule, p.replay_first, p.replay_last)
+    return replay.growth_as_delivered(i.sales, i.options, calendars, p.replay_last)
+
+
+def monthly_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add new deliveries to the sales stored by month; return every month's
+    totals and number of new rows, read back from there."""
+    i, p = _setup(spark, data_dir)
+    store = _store(spark, p)
+    if p.refresh_from is not None:
+        monthly_sales.add_deliveries(store, i.sales, i.options, p.refresh_from, anew=True)
+    before = monthly_sales.loaded_to(store)
+    monthly_sales.add_deliveries(store, i.sales, i.options, p.refresh_to)
+    return monthly_sales.month_totals(monthly_sales.sales_between(store), before)
+
+
 # -- SQL batch and streaming --------------------------------------------------
 
 
