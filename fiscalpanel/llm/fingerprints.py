@@ -1,22 +1,21 @@
-"""Document fingerprints over randomised subsets of a lexicon, after I-Match.
+"""Document fingerprints over randomised subsets of a lexicon, by I-Match.
 
 The lexicon holds the terms whose inverse document frequency lies in a chosen
-band: very common terms say little, and very rare ones are often slips. For
-each of ``SUBSETS`` random orders the lexicon is halved again and again; the
-smallest subset that still holds a term of the document is the one used. The
-document's distinct terms in it are sorted and hashed. A fingerprint is the
-row of these hashes, and two documents are as alike as the share of places in
-which their fingerprints agree.
+band: very common terms say little, and very rare ones are often slips. From
+it come ``ORDERS`` times ``SIZES`` random subsets, the same for every document:
+in each order the first holds half of the lexicon and every further one a
+quarter of the one before. A document's distinct terms are sorted, and those in
+a subset are hashed together, which gives one place of its fingerprint.
+
+A place survives an edit only if no term of its subset came or went. Large
+subsets tell apart long texts that differ in a few terms; small ones hold one
+or two terms of a long text and so recognise it after heavy edits. How alike
+two documents are is read from the smallest subsets that hold a term of them.
 
 Terms are counted by hashed class, so the lexicon has a fixed size for any
-corpus. A text without a term in the lexicon is hashed over all its terms, and
-null and empty texts share the fingerprint of no terms. Equal texts always
-have equal fingerprints.
-
-I-Match proper hashes all terms of a document in subsets fixed for the corpus,
-so most edits change every hash. Here a place rests on one or two terms, as in
-MinHash: edited texts stay alike, and long texts that differ in a few terms
-only can have equal fingerprints.
+corpus. A text without a term in the lexicon is hashed over all its terms. Null
+and empty texts share the fingerprint of no terms, all zeros. Equal texts
+always have equal fingerprints, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -28,9 +27,11 @@ from fiscalpanel.llm.common import let
 
 #: Band of natural logarithms of (documents / documents with the term).
 LOWEST_IDF, HIGHEST_IDF = 1.5, 9.5
-SUBSETS = 20
+#: Random orders of the lexicon, and subsets of falling size in each.
+ORDERS, SIZES = 20, 6
 #: Hex digits of each hash in a fingerprint.
 DIGITS = 4
+NO_TERM = "0" * DIGITS
 CLASS_BITS = 20
 
 
@@ -59,7 +60,7 @@ def lexicon(docs: DataFrame) -> DataFrame:
 
 
 def fingerprint(text: Column, lexicon: Column) -> Column:
-    """Fingerprint of a text: ``SUBSETS`` hashes of ``DIGITS`` hex digits each."""
+    """Fingerprint of a text: ``ORDERS * SIZES`` places of ``DIGITS`` hex digits each."""
 
     def known(classes: Column) -> Column:
         has = lambda bits: F.filter(
@@ -67,27 +68,33 @@ def fingerprint(text: Column, lexicon: Column) -> Column:
         )
         return let(let(lexicon, has), lambda found: F.when(F.size(found) > 0, found).otherwise(classes))
 
-    def hashes(classes: Column) -> Column:
-        orders = F.transform(
-            F.sequence(F.lit(1), F.lit(SUBSETS)),
-            lambda k: F.transform(classes, lambda c: F.shiftrightunsigned(F.xxhash64(k, c), 1)),
-        )
+    def places(terms: Column, size: int) -> Column:
+        """Hashes of the terms in this subset and, picked from them, in all smaller ones of the order."""
+        if size == SIZES:
+            return F.lit("")
+        most = F.lit((1 << (62 - 2 * size)) - 1)
 
-        def smallest_subset(order: Column) -> Column:
-            # All values with as many leading zero bits as the smallest one.
-            limit = F.call_function("shiftright", F.lit((1 << 63) - 1), 63 - F.length(F.bin(F.array_min(order))))
-            return let(limit, lambda most: F.sort_array(F.filter(order, lambda v: v <= most)))
+        def place(subset: Column) -> Column:
+            digits = F.right(F.lpad(F.hex(F.xxhash64(subset)), 16, "0"), F.lit(DIGITS))
+            return F.concat(F.when(F.size(subset) > 0, digits).otherwise(NO_TERM), places(subset, size + 1))
 
-        digits = lambda order: F.right(F.lpad(F.hex(F.xxhash64(smallest_subset(order))), 16, "0"), F.lit(DIGITS))
-        return F.concat_ws("", F.transform(orders, digits))
+        return let(F.filter(terms, lambda v: v <= most), place)
+
+    def hashes(classes: Column) -> Column:
+        rank = lambda k: F.transform(classes, lambda c: F.shiftrightunsigned(F.xxhash64(k, c), 1))
+        orders = F.transform(F.sequence(F.lit(1), F.lit(ORDERS)), lambda k: places(rank(k), 0))
+        return F.concat_ws("", orders)
 
     return F.lower(let(let(term_classes(text), known), hashes))
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Share of places in which two fingerprints agree."""
-    same = [
-        (F.substring(one, k * DIGITS + 1, DIGITS) == F.substring(other, k * DIGITS + 1, DIGITS)).cast("int")
-        for k in range(SUBSETS)
-    ]
-    return sum(same[1:], same[0]) / F.lit(float(SUBSETS))
+    """Share of places in which two fingerprints agree.
+
+    It is taken over the ``ORDERS`` places of the smallest subsets that hold a term of at least one of the texts.
+    """
+    part = lambda mark, k: F.substring(mark, k * DIGITS + 1, F.lit(DIGITS))
+    smallest_first = F.array(*(F.lit(order * SIZES + size) for size in reversed(range(SIZES)) for order in range(ORDERS)))
+    used = F.filter(smallest_first, lambda k: (part(one, k) != NO_TERM) | (part(other, k) != NO_TERM))
+    agreeing = lambda found: F.size(F.filter(found, lambda k: part(one, k) == part(other, k))) / F.size(found)
+    return F.when(one == other, 1.0).otherwise(let(F.slice(used, 1, ORDERS), agreeing))

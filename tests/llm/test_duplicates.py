@@ -1,5 +1,10 @@
+import math
+import re
 from collections import Counter
 
+import xxhash
+from pyspark.sql import functions as F
+
 from fiscalpanel.llm import fingerprints, near_duplicates, repeated_passages
 from tests.llm.rows import ODD, documents, prose
 
@@ -81,3 +86,38 @@ def test_fingerprints_follow_likeness(spark):
     like = {r["b"]: r["l"] for r in pairs.select("b", fingerprints.likeness(pairs["f"], pairs["g"]).alias("l")).collect()}
     assert found[n] == found[n + 1] and found[7] == found[8] and found[1] == found[2]
     assert like[n + 1] == 1 and like[n + 2] > 0.5 > like[n + 3]
+
+
+def _plain_fingerprints(texts):
+    """The same fingerprints from plain sets and loops."""
+
+    def chained(parts):
+        seed = 42
+        for part in parts:
+            seed = xxhash.xxh64_intdigest(part, seed=seed)
+        return seed
+
+    terms = [sorted({chained([t.encode()]) >> 44 for t in re.split(r"[\W_]+", (text or "").lower()) if t}) for text in texts]
+    often = Counter(c for found in terms for c in found)
+    lexicon = {c for c, n in often.items() if fingerprints.LOWEST_IDF <= math.log(len(texts) / n) <= fingerprints.HIGHEST_IDF}
+    marks = []
+    for found in terms:
+        found = [c for c in found if c in lexicon] or found
+        mark = ""
+        for k in range(1, fingerprints.ORDERS + 1):
+            ranks = [chained([k.to_bytes(4, "little"), c.to_bytes(4, "little")]) >> 1 for c in found]
+            for size in range(fingerprints.SIZES):
+                subset = [r for r in ranks if r < 2 ** (62 - 2 * size)]
+                mark += f"{chained(r.to_bytes(8, "little") for r in subset) & 0xFFFF:04x}" if subset else "0000"
+        marks.append(mark)
+    return marks
+
+
+def test_fingerprints_equal_plain_python(spark):
+    base = prose(500)
+    texts = [*ODD, base, _edited(base, 50), *(prose(k) for k in range(1, 60))]
+    docs = documents(spark, texts)
+    known = docs.withColumn("lexicon", fingerprints.lexicon(docs).scalar())
+    marked = known.select("doc_id", fingerprints.fingerprint(F.coalesce(known["text"], F.lit("")), known["lexicon"]).alias("f"))
+    assert [r["f"] for r in marked.orderBy("doc_id").collect()] == _plain_fingerprints(texts)
+    assert fingerprints.lexicon(docs.filter("doc_id < 0")).count() == 1
