@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscalpanel.llm.common import written
+from fiscalpanel.operators.joins import broadcast_if_small
 
 #: Levels of the tree; what follows them in a path counts as one more segment.
-LEVELS = 4
+LEVELS = 8
 #: A place with more values than this has variable segments, ...
 MAX_VALUES = 4
 #: ... which are the values with less than this share of its pages.
@@ -62,7 +63,8 @@ def path_templates(paths: DataFrame) -> DataFrame:
     for level in range(LEVELS + 1):
         placed = tree.withColumn("value", F.get("segments", F.lit(level)))
         values = placed.filter("value is not null").groupBy(*node, "value").agg(F.sum("n").alias("pages"))
-        places = values.groupBy(*node).agg(F.count("value").alias("values"), F.sum("pages").alias("all"))
+        # A large host has few places but many values, so small tables go to the values instead of both to one task.
+        places = broadcast_if_small(values.groupBy(*node).agg(F.count("value").alias("values"), F.sum("pages").alias("all")))
         # The values that stay: every one of a small place, and at most 1 / MIN_SHARE of a large one.
         lasting = (
             values.join(places, node)
@@ -70,8 +72,10 @@ def path_templates(paths: DataFrame) -> DataFrame:
             .select(*node, "value", F.lit(True).alias("lasting"))
         )
         step = F.when(F.col("value").isNull(), "").when(F.col("lasting"), F.concat(F.lit("/"), "value")).otherwise("/*")
-        tree = placed.join(lasting, [*node, "value"], "left").withColumn("template", F.concat("template", step))
+        tree = placed.join(broadcast_if_small(lasting), [*node, "value"], "left").withColumn("template", F.concat("template", step))
         tree = written(tree.drop("value", "lasting"), "path-tree")
+        if tree.filter(F.size("segments") > level + 1).isEmpty():
+            break
     return tree.drop("segments")
 
 
@@ -119,7 +123,8 @@ def judge(pages: DataFrame, rules: dict[str, str], labels: DataFrame | None = No
         F.count(F.lit(1)).alias("n"), number("allow").alias("allowed"), number("block").alias("blocked")
     )
     tree = path_templates(paths)
-    judged = tree.join(rejected_templates(tree).withColumn("rejected", F.lit("block")), ["host", "template"], "left")
+    rejected = written(rejected_templates(tree).withColumn("rejected", F.lit("block")), "rejected-templates")
+    judged = tree.join(broadcast_if_small(rejected), ["host", "template"], "left")
     return rows.join(judged.select("host", "path", "template", "rejected"), ["host", "path"], "left").select(
         "page_id", "host", "path", "rule", F.coalesce("by_rule", "rejected", F.lit("allow")).alias("verdict"), "template"
     )
