@@ -1,15 +1,19 @@
 """Near-duplicate documents by ProbMinHash over word shingles.
 
-Every distinct text is a set of windows of five words. Its signature comes
-from one exponential process per shingle: arrivals fall on random places of
-the signature, each place keeps the earliest one, and a process ends once it
-is later than all of them. All shingles have the same rate, however often they
-occur, so two signatures agree in a place with the Jaccard similarity of the
-two sets. Texts that agree in all places of a band are candidates if half of
-all places agree too, and a candidate pair is a link if its exact Jaccard
-similarity is ``MIN_SIMILARITY`` or more. A line that one text repeats many
-times thus hides no link. Linked texts form a class, named after its smallest
-``doc_id``.
+Every distinct text is a weighted set of windows of five words. Its signature
+comes from one exponential process per shingle, as fast as the shingle weighs:
+arrivals fall on random places of the signature, each place keeps the earliest
+one, and a process ends once it is later than all of them. Two signatures thus
+agree in a place with the probability Jaccard similarity of the weighted sets.
+
+A shingle weighs more the more often its text has it, but never ``HEAVIEST``
+times as much as one that occurs once. A line that one text repeats many times
+can therefore hide no link: of a pair with a Jaccard similarity of 0.8, the
+signatures agree in 0.73 of all places or more, or in 0.64 if each text also
+repeats many shingles that the other has once. Texts that agree in all places
+of a band are candidates if ``MIN_PLACES`` places agree in all, and a candidate
+pair is a link if its exact Jaccard similarity is ``MIN_SIMILARITY`` or more.
+Linked texts form a class, named after its smallest ``doc_id``.
 
 Copies are joined first, so a text counts once however often it occurs. In a
 bucket of candidates all are compared with one centre instead of with each
@@ -36,10 +40,13 @@ from fiscalpanel.llm.common import whole_texts, written
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-#: A pair of similarity 0.8 shares one of the bands with a chance of 0.99999997.
+#: Bound of the weight of a shingle that its text repeats; others weigh 1.
+HEAVIEST = 1.5
+#: A pair of similarity 0.8 shares none of the bands with a chance of 3e-8 if no shingle is repeated, of 9e-6 if all that
+#: differ are, and of 7e-4 at worst.
 BANDS, BAND_PLACES = 24, 3
-#: Candidates that agree in fewer places aren't compared. A pair of similarity 0.8 does so with a chance of 3e-9.
-MIN_PLACES = 36
+#: Candidates that agree in fewer places aren't compared. A pair of similarity 0.8 does so with a chance of 5e-5 at worst.
+MIN_PLACES = 30
 #: A bucket is settled pair by pair if so many texts or fewer are outside its largest class, else in blocks.
 SMALL = 50
 CENTRES = 8
@@ -58,8 +65,8 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each document, sorted: document number and 52-bit hash.
+def shingles(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles of each document, sorted: document number, 52-bit hash and number of occurrences.
 
     ``words`` are hashes of all words, document by document; at most 4096 documents.
     """
@@ -72,25 +79,30 @@ def shingles(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     padded = np.concatenate([words, np.zeros(SHINGLE_WORDS, np.uint64)])
     for k in range(SHINGLE_WORDS):
         value = np.where(left > k, _mix(value + _STEP + padded[at + k]), value)
-    keys = np.unique(doc << np.uint64(52) | value >> np.uint64(12))
-    return (keys >> np.uint64(52)).astype(np.int64), keys & np.uint64((1 << 52) - 1)
+    keys, times = np.unique(doc << np.uint64(52) | value >> np.uint64(12), return_counts=True)
+    return (keys >> np.uint64(52)).astype(np.int64), keys & np.uint64((1 << 52) - 1), times
 
 
-def signatures(doc: np.ndarray, shingle: np.ndarray, docs: int, places: int) -> np.ndarray:
+def weights(times: np.ndarray) -> np.ndarray:
+    """Weights of shingles by their number of occurrences: 1 for one, then ever closer to ``HEAVIEST``."""
+    return HEAVIEST - (HEAVIEST - 1) / times
+
+
+def signatures(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, docs: int, places: int) -> np.ndarray:
     """ProbMinHash signatures: a row of ``places`` shingles for each of ``docs`` documents."""
     earliest = np.full(docs * places, np.inf)
     kept = np.zeros(docs * places, dtype=np.uint64)
     time, state = np.zeros(len(doc)), _mix(shingle)
     while len(doc):
         state = _mix(state + _STEP)
-        time = time - np.log(((state >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53))
+        time = time - np.log(((state >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)) / weight
         place = doc * places + (_mix(state) % np.uint64(places)).astype(np.int64)
         np.minimum.at(earliest, place, time)
         first = earliest[place] == time
         kept[place[first]] = shingle[first]
         # A process that is later than every place of its document can't change it any more.
         going = time < earliest.reshape(docs, places).max(axis=1)[doc]
-        doc, shingle, time, state = (x[going] for x in (doc, shingle, time, state))
+        doc, shingle, weight, time, state = (x[going] for x in (doc, shingle, weight, time, state))
     return kept.reshape(docs, places)
 
 
@@ -116,8 +128,8 @@ def sketches(texts: DataFrame) -> DataFrame:
                 bounds = np.asarray(part["words"].offsets, dtype=np.int64)
                 words = part["words"].flatten().to_numpy(zero_copy_only=False).view(np.uint64)
                 bounds = bounds - bounds[0]
-                doc, shingle = shingles(words, bounds)
-                found = signatures(doc, shingle, len(part), BANDS * BAND_PLACES)
+                doc, shingle, times = shingles(words, bounds)
+                found = signatures(doc, shingle, weights(times), len(part), BANDS * BAND_PLACES)
                 short = (shingle >> np.uint64(20)).astype("<u4")
                 ends = np.searchsorted(doc, np.arange(len(part) + 1))
                 sets = [short[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)]

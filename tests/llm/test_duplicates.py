@@ -1,7 +1,10 @@
+import itertools
 import math
+import random
 import re
 from collections import Counter
 
+import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
@@ -50,6 +53,48 @@ def test_a_line_repeated_many_times_hides_no_link(spark):
     assert found == {i: i % 20 for i in range(40)}
 
 
+def _shingles(text):
+    words = text.split()
+    return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))}
+
+
+def test_classes_equal_a_comparison_of_all_pairs(spark):
+    bases = [prose(random.randint(40, 300)) for _ in range(25)]
+    bases += [f"{text} {' '.join([prose(12)] * random.randint(2, 30))}" for text in bases[:10]]
+    texts = [*ODD, *bases]
+    for text in bases:
+        for _ in range(6):
+            words = text.split()
+            for i in random.sample(range(len(words)), random.randint(0, len(words) // 20)):
+                words[i] = prose(1)
+            texts.append(" ".join(words))
+    sets = [_shingles(t or "") for t in texts]
+    want = list(range(len(texts)))
+    links = 0
+    for i, j in itertools.combinations(range(len(texts)), 2):
+        same = len(sets[i] & sets[j])
+        if (texts[i] or "") == (texts[j] or "") or (same and same >= 0.8 * len(sets[i] | sets[j])):
+            links += 1
+            low, high = sorted((want[i], want[j]))
+            want = [low if c == high else c for c in want]
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.classes(documents(spark, texts)).collect()}
+    assert links > 100 and len(set(want)) > 50
+    assert [found[i] for i in range(len(texts))] == want
+
+
+def test_signatures_agree_as_often_as_weighted_sets_are_alike():
+    places = 20_000
+    one = {k: 1 + k % 4 for k in range(1, 61)}  # how often each shingle occurs
+    other = {k: 1 + k % 3 for k in range(21, 91)}
+    x, y = ({k: near_duplicates.weights(np.array(n)) for k, n in times.items()} for times in (one, other))
+    either = x.keys() | y.keys()
+    alike = sum(1 / sum(max(x.get(j, 0) / x[i], y.get(j, 0) / y[i]) for j in either) for i in x.keys() & y.keys())
+    doc = np.repeat([0, 1], [len(x), len(y)])
+    shingle, weight = np.array([*x, *y], np.uint64), np.array([*x.values(), *y.values()])
+    a, b = near_duplicates.signatures(doc, shingle, weight, 2, places)
+    assert abs((a == b).mean() - alike) < 5 * math.sqrt(alike * (1 - alike) / places)
+
+
 def _brute_force(texts, length):
     raw = [(t or "").encode() for t in texts]
     often = Counter(r[i : i + length] for r in raw for i in range(len(r) - length + 1))
