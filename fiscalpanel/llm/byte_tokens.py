@@ -1,9 +1,10 @@
 """Byte-level BPE encoding and decoding of whole texts with a local rank file.
 
 Long texts are cut where the split pattern must end a match anyway: before a
-blank or line break that follows a letter or digit. The ids are therefore
-those of the whole text, while the regular expression never runs over more
-than a bounded stretch at once. Decoding gives raw bytes, since a single id
+blank or line break that follows anything else, and before a full stop or comma
+of Chinese and Japanese, which have few blanks. The ids are therefore those of
+the whole text, while the regular expression runs over one stretch at a time.
+Only a text without such places stays whole. Decoding gives raw bytes, since a single id
 may hold part of a character.
 
 A null text counts as empty and has no ids. Repeated rows are encoded one by
@@ -28,8 +29,8 @@ from fiscalpanel.llm.common import whole_texts
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts longer than this many characters are encoded in stretches of about that length.
 STRETCH = 50_000
-#: A blank or line break after an ASCII letter or digit: no match of the pattern reaches across its start.
-SAFE_CUT = re.compile(r"(?<=[A-Za-z0-9])[ \n]")
+#: No match of the pattern reaches across the start of white space, nor from a letter to a punctuation mark.
+SAFE_CUT = re.compile(r"(?<=\S)[ \n]|(?<=[\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5])[\u3001\u3002\uff0c]")
 
 _local = threading.local()
 

@@ -36,11 +36,11 @@ def test_byte_tokens_equal_the_library_and_decode_to_the_text(spark):
     for i, text in enumerate(TEXTS):
         assert found[i]["ids"] == whole.encode_ordinary(text or "")
         assert found[i]["decoded_sha256"] == hashlib.sha256((text or "").encode()).hexdigest()
-    long = prose(4000)
-    assert "".join(byte_tokens.stretches(long, 500)) == long and len(list(byte_tokens.stretches(long, 500))) > 5
-    assert np.concatenate([byte_tokens.encode(p, ranks) for p in byte_tokens.stretches(long, 500)]).tolist() == (
-        whole.encode_ordinary(long)
-    )
+    cyrillic, thai = "Слово, ещё  одно — и «третье»!\n\n 12 ", "ภาษาไทย  มี วรรณยุกต์ \u00a0 "
+    for long in [prose(4000), cyrillic * 500, thai * 500, "漢字、かな。12。カナ・「語」，" * 500, "_ ' \x1c 's \t\n ... " * 500]:
+        parts = list(byte_tokens.stretches(long, 500))
+        assert "".join(parts) == long and len(parts) > 5
+        assert np.concatenate([byte_tokens.encode(p, ranks) for p in parts]).tolist() == whole.encode_ordinary(long)
 
 
 def test_coded_ids_round_trip(spark, tokenizer, ids):
