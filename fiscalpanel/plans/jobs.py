@@ -539,6 +539,22 @@ def growth_as_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.growth_as_delivered(i.sales, i.options, calendars, p.replay_last)
 
 
+def prelim_report_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """cs report of preliminary quarters from the sales stored by month.
+
+    Deliveries loaded since the last run are added first. The report then reads
+    only the months of its quarters and of those a year before.
+    """
+    i, p = _setup(spark, data_dir)
+    store = _store(spark, p)
+    monthly_sales.add_deliveries(store, i.sales, i.options, p.refresh_to, anew=p.refresh_from is not None)
+    run = AdjustedPanelSales(i, p, modes=["prelim"])
+    run.use_monthly_sales(store)
+    written = _publish(spark, p, run.report("prelim", "cs"), "prelim_report_by_month", sort_by=["order_id", "previous_label"])
+    run.release()
+    return written
+
+
 def monthly_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add new deliveries to the sales stored by month; return every month's
     totals and number of new rows, read back from there."""

@@ -83,6 +83,12 @@ def sales_between(store: TableStore, first: dt.date | None = None, last: dt.date
     return rows if last is None else rows.filter(F.col("date") <= F.lit(last))
 
 
+def sales_of_months(store: TableStore, months: list[dt.date]) -> DataFrame:
+    """Stored sales of the given months (their first days), which needn't follow each other."""
+    folders = _folders(store)
+    return _stored(store, [folders[m] for m in sorted(folders.keys() & set(months))])
+
+
 def month_totals(stored: DataFrame, before: dt.datetime | None) -> DataFrame:
     """Rows and sales of every month, and the number of rows loaded after ``before``."""
     is_new = F.lit(True) if before is None else F.col("loaded_at") > F.lit(before)

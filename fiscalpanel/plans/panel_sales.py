@@ -40,6 +40,7 @@ from fiscalpanel.operators.reports import (
 from fiscalpanel.operators.sales import daily_sales, pair_year_over_year, period_sales, period_sales_all, stage_daily_sales
 from fiscalpanel.operators.windows import MODES, WINDOW_COLUMNS, all_windows
 from fiscalpanel.params import RunParams
+from fiscalpanel.plans import monthly_sales
 from fiscalpanel.sources.store import TableStore
 from fiscalpanel.sources.tables import Inputs
 
@@ -121,6 +122,21 @@ class AdjustedPanelSales:
         """Aggregate from a published copy of the staged rows from now on."""
         self.__dict__["staged"] = staged
 
+    def use_monthly_sales(self, store: TableStore) -> None:
+        """Aggregate from the sales stored by month, and open only the months that a window touches.
+
+        Rows keep the company and brand that their tab had when their month was written.
+        """
+        stored = monthly_sales.sales_of_months(store, self.window_months)
+        self.use_staged(stored.join(self.flags.select("parent_merchant").distinct(), "parent_merchant", "left_semi"))
+
+    @cached_property
+    def window_months(self) -> list:
+        """First days of the months any window touches; as many as the calendar has at most."""
+        lo, hi = F.least("begin_date", "begin_date_adjusted"), F.greatest("end_date", "end_date_final")
+        months = F.sequence(F.trunc(lo, "month"), hi, F.expr("INTERVAL 1 MONTH"))
+        return [r["month"] for r in self.windows.filter(lo <= hi).select(F.explode(months).alias("month")).distinct().collect()]
+
     @cached_property
     def window_span(self) -> tuple:
         """First and last day any window touches (one small aggregate)."""

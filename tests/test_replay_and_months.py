@@ -5,11 +5,15 @@ import datetime as dt
 import decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from fiscalpanel.params import RunParams
+from fiscalpanel.operators.sales import stage_daily_sales
 from fiscalpanel.plans import jobs, monthly_sales
 from fiscalpanel.plans.expected_sql import QUARTER_TO_DATE_YOY_GROWTH_SQL, render
+from fiscalpanel.plans.panel_sales import AdjustedPanelSales
 from fiscalpanel.sources.store import TableStore
+from fiscalpanel.sources.tables import Inputs
 from tests.builders import D, options, sales
 from tests.compare import duck, norm
 from tests.conftest import data_dir
@@ -107,3 +111,25 @@ def test_a_stopped_load_is_simply_repeated(spark, tmp_path, monkeypatch):
     assert _contents(monthly_sales.sales_between(store)) == before
     monthly_sales.add_deliveries(store, delivered, lines, _at(6))
     assert len(_contents(monthly_sales.sales_between(store))) == 2
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_a_report_by_month_equals_one_from_all_deliveries(spark, scale):
+    p = RunParams()
+    i = Inputs(spark, data_dir(scale))
+    run = AdjustedPanelSales(i, p, modes=["prelim"])
+    known = i.sales.filter(F.col("loaded_at") <= F.lit(p.refresh_to))
+    run.use_staged(stage_daily_sales(known, i.options, run.flags))
+    want = _contents(run.report("prelim", "cs"))
+    assert want and _contents(jobs.prelim_report_by_month(spark, data_dir(scale))) == want
+
+
+def test_a_report_opens_only_the_months_of_its_windows(spark, tmp_path):
+    i, p = Inputs(spark, data_dir("sf0.01")), RunParams()
+    store = TableStore(spark, str(tmp_path))
+    monthly_sales.add_deliveries(store, i.sales, i.options, p.refresh_to)
+    run = AdjustedPanelSales(i, p, modes=["prelim"])
+    run.use_monthly_sales(store)
+    read = {f.split("/month=")[1][:10] for f in run.staged.inputFiles() if "/month=" in f}
+    assert read and read <= {str(m) for m in run.window_months}
+    assert len(read) < len(monthly_sales._folders(store))
