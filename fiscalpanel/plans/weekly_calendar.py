@@ -25,14 +25,16 @@ def weekly_calendar_roll(inputs: Inputs, as_of: dt.date, out_dir: str) -> tuple[
 def calendar_roll_backfill(schedule: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """The rolled calendar of every Friday in ``[first, last]``, tagged ``as_of``.
 
-    Every schedule row is copied once per Friday of the range (the output
-    holds one calendar per Friday anyway) and one roll runs with ``as_of`` as
-    a column; weeks never see each other because every window and join of
-    the roll is keyed by ``(as_of, company)``.
+    Every quarter is copied once per Friday of the range (the output holds one
+    calendar per Friday anyway) and one roll runs with ``as_of`` as a column;
+    weeks never see each other because every window of the roll is keyed by
+    ``(as_of, company)``. The schedule is dealt out by company first, into a
+    fixed number of parts since the copies make them many times larger, so no
+    copy is shuffled.
     """
     fridays = fridays_between(F.lit(str(first)).cast("date"), F.lit(str(last)).cast("date"))
-    tagged = schedule.withColumn("as_of", F.explode(fridays))
-    return roll_calendar(tagged, F.col("as_of"))
+    parts = int(schedule.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return roll_calendar(schedule.repartition(parts, "parent_merchant"), F.explode(fridays))
 
 
 CHANGE_COLUMNS = ["begin_date", "end_date", "series", "days", "report_start_date", "report_end_date", "report_days"]

@@ -1,6 +1,9 @@
 """Small calendars that grow in a query must not be planned as small tables."""
 
+from pyspark.sql import functions as F
+
 from fiscalpanel.operators.fiscal import date_to_fiscal_period
+from fiscalpanel.plans.weekly_calendar import calendar_roll_backfill
 from tests.builders import D, daily_rows, options, quarters, sales, schedule
 
 
@@ -20,3 +23,11 @@ def test_days_find_their_quarter_without_expanding_quarters(spark):
         ("a", D(2023, 12, 31), "4Q2023", 4, 2023, 92),
         *(("b", d, None, None, None, None) for d in (D(2023, 6, 30), D(2023, 9, 30), D(2023, 12, 31))),
     }
+
+
+def test_backfill_copies_quarters_after_its_only_shuffle(spark):
+    calendars = calendar_roll_backfill(schedule(spark, quarters("a", "1Q2023", D(2023, 1, 1), [91] * 6)), D(2024, 3, 1), D(2024, 3, 29))
+    plan = _plan(calendars)
+    assert "Join" not in plan and plan.count("Exchange") == 1
+    found = calendars.filter(F.col("label").startswith("Prelim")).groupBy("as_of").agg(F.sum("days").alias("days")).collect()
+    assert {r["as_of"].day: r["days"] for r in found} == {1: 2 * 60, 8: 2 * 67, 15: 2 * 74, 22: 2 * 81, 29: 2 * 88}
