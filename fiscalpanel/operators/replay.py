@@ -68,7 +68,7 @@ def growth_as_delivered(sales: DataFrame, options: DataFrame, calendars: DataFra
         for when, known_then in (("delivered", delivered), ("now", F.lit(True)))
     ]
     sums = (
-        steps.join(weeks.select("as_of", *QUARTER), QUARTER)
+        steps.join(broadcast_if_small(weeks.select("as_of", *QUARTER)), QUARTER)
         .filter("reached <= as_of")
         .groupBy("as_of", *QUARTER, "merchant")
         .agg(*amounts)
@@ -82,7 +82,7 @@ def growth_as_delivered(sales: DataFrame, options: DataFrame, calendars: DataFra
     )
     return (
         pairs.join(broadcast_if_small(lines), "parent_merchant")
-        .join(sums, ["as_of", *QUARTER, "merchant"], "left")
+        .join(sums.hint("merge"), ["as_of", *QUARTER, "merchant"], "left")
         .select(
             "as_of",
             "order_id",
