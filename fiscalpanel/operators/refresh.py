@@ -14,11 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fiscalpanel.functions.dates import days_between
 from fiscalpanel.functions.money import AMOUNT_SUM_TYPE
 from fiscalpanel.operators.joins import broadcast_if_small
 from fiscalpanel.operators.sales import tab_keys
 
+#: Company calendars that are shipped to every executor; one takes about 2 KB.
+MOST_CALENDARS = 20_000
+
 
 def loaded_up_to(kept: DataFrame) -> dt.datetime | None:
     """Load time of the last refresh, from one small aggregate."""
@@ -38,9 +40,10 @@ def new_deliveries(sales: DataFrame, after: dt.datetime | None, upto: dt.datetim
 
 def add_deliveries(kept: DataFrame | None, new: DataFrame, upto: dt.datetime) -> DataFrame:
     """The kept table with ``new`` added."""
-    both = new if kept is None else kept.select(new.columns).unionByName(new)
-    summed = both.groupBy("tab", "date").agg(F.sum("cs").cast(AMOUNT_SUM_TYPE).alias("cs"), F.sum("rows").alias("rows"))
-    return summed.withColumn("loaded_to", F.lit(upto))
+    if kept is not None:  # ``new`` alone is summed already
+        both = kept.select(new.columns).unionByName(new)
+        new = both.groupBy("tab", "date").agg(F.sum("cs").cast(AMOUNT_SUM_TYPE).alias("cs"), F.sum("rows").alias("rows"))
+    return new.withColumn("loaded_to", F.lit(upto))
 
 
 def period_totals(kept: DataFrame | None, new: DataFrame, options: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -51,12 +54,13 @@ def period_totals(kept: DataFrame | None, new: DataFrame, options: DataFrame, ca
     both = new.withColumn("is_new", F.lit(True))
     if kept is not None:
         both = both.unionByName(kept.select(new.columns).withColumn("is_new", F.lit(False)))
-    lines = both.join(broadcast_if_small(tab_keys(options)), "tab")
-    daily = lines.groupBy("parent_merchant", "merchant", "date", "is_new").agg(F.sum("cs").alias("cs"), F.sum("rows").alias("rows"))
-    periods = calendar.select("parent_merchant", "label", "begin_date", "end_date").distinct()
-    days = periods.select("parent_merchant", "label", F.explode(days_between(F.col("begin_date"), F.col("end_date"))).alias("date"))
+    # Each row finds its periods in its company's list, so days are summed to periods before anything is shuffled.
+    periods = calendar.groupBy("parent_merchant").agg(F.collect_set(F.struct("label", "begin_date", "end_date")).alias("periods"))
+    holding = F.filter("periods", lambda p: F.col("date").between(p["begin_date"], p["end_date"]))
     return (
-        daily.join(broadcast_if_small(days), ["parent_merchant", "date"])
+        both.join(broadcast_if_small(tab_keys(options)), "tab")
+        .join(broadcast_if_small(periods, MOST_CALENDARS), "parent_merchant")
+        .withColumn("label", F.explode(holding["label"]))
         .groupBy("parent_merchant", "merchant", "label")
         .agg(
             F.coalesce(F.sum(F.when(F.col("is_new"), F.col("rows"))), F.lit(0)).alias("new_rows"),

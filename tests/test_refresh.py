@@ -2,6 +2,7 @@
 
 import datetime as dt
 import decimal
+import re
 
 from fiscalpanel.operators.calendar_roll import roll_calendar
 from fiscalpanel.operators.refresh import add_deliveries, loaded_up_to, new_deliveries, period_totals
@@ -58,3 +59,12 @@ def test_repeated_job_counts_nothing_twice(spark):
     finally:
         spark.conf.unset("spark.fiscalpanel.refresh_from")
     assert sorted(map(str, spark.table("delivered_so_far").collect())) == before and before
+
+
+def test_days_are_summed_to_periods_before_a_shuffle(spark):
+    calendar = roll_calendar(schedule(spark, quarters("a", "1Q2023", D(2023, 1, 1), [91] * 5)), D(2024, 3, 29))
+    new = spark.createDataFrame([("t", D(2023, 1, 5), decimal.Decimal(4), 2)], "tab string, date date, cs decimal(30,10), rows long")
+    totals = period_totals(None, new, options(spark, [("t", "a", "x", 1, "X", "standard")]), calendar)
+    shuffles = re.findall(r"hashpartitioning\(.*", totals._jdf.queryExecution().executedPlan().toString())
+    assert shuffles and not [s for s in shuffles if re.search(r"\bdate#", s)]
+    assert {r["label"]: tuple(r)[3:] for r in totals.collect()} == {"1Q2023": (2, None, 4), "Prelim1Q2023": (2, None, 4)}
